@@ -74,3 +74,17 @@ def exact_mode(hist: DataFrame, keys: list[str], value: str, count: str = "cnt",
 def spine(spark, values, name: str, dtype: str = "string") -> DataFrame:
     """A small fixed list of keys as a one-column DataFrame."""
     return spark.createDataFrame([(v,) for v in values], f"{name} {dtype}")
+
+
+def join_hot_key(left: DataFrame, right: DataFrame, key: str, hot: str) -> DataFrame:
+    """Inner equi-join on ``key`` when one key value (``hot``) may hold a
+    large share of the left rows and ``right`` is unique on ``key``.
+
+    Rows of the hot key skip the shuffle: they meet the single matching right
+    row through a one-row broadcast.  All other keys join normally.
+    """
+    cold = left.filter(F.col(key) != F.lit(hot)).join(
+        right.filter(F.col(key) != F.lit(hot)), key, "inner")
+    hot_right = right.filter(F.col(key) == F.lit(hot)).drop(key).limit(1)
+    warm = left.filter(F.col(key) == F.lit(hot)).crossJoin(F.broadcast(hot_right))
+    return cold.unionByName(warm)

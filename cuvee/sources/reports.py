@@ -10,3 +10,13 @@ def write_json_report(report: DataFrame, path: str) -> None:
     any earlier report at ``path``.  Null fields are kept as JSON null."""
     (report.coalesce(1).write.mode("overwrite")
      .option("ignoreNullFields", "false").json(path))
+
+
+def publish_snapshot(document: DataFrame, path: str, dry_run: bool = False) -> None:
+    """Publish a one-row snapshot document as JSON, replacing the previous
+    snapshot at ``path``.  Null measures are written as JSON null.  A dry
+    run computes the document but writes nothing."""
+    if dry_run:
+        document.collect()
+        return
+    write_json_report(document, path)
