@@ -88,3 +88,21 @@ def join_hot_key(left: DataFrame, right: DataFrame, key: str, hot: str) -> DataF
     hot_right = right.filter(F.col(key) == F.lit(hot)).drop(key).limit(1)
     warm = left.filter(F.col(key) == F.lit(hot)).crossJoin(F.broadcast(hot_right))
     return cold.unionByName(warm)
+
+
+def tiered_lookup(df: DataFrame, table: DataFrame, tiers: list[tuple[str, list[str]]],
+                  value: str, out: str) -> DataFrame:
+    """First hit of ``value`` over ordered fallback tiers of a small learned
+    table with a ``tier`` column.  One left join per tier, then coalesce.
+
+    Each tier table holds one row per key combination of a tier, so the
+    joins never multiply rows.  Spark broadcasts the tier tables when their
+    measured size is under the broadcast threshold.
+    """
+    hits = []
+    for i, (tier, keys) in enumerate(tiers):
+        name = f"_hit{i}"
+        part = table.filter(F.col("tier") == tier).select(*keys, F.col(value).alias(name))
+        df = df.join(part, keys, "left") if keys else df.join(part, F.lit(True), "left")
+        hits.append(F.col(name))
+    return df.withColumn(out, F.coalesce(*hits)).drop(*[f"_hit{i}" for i in range(len(tiers))])
