@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``.sql`` file in this folder is named for the query it states and runs
+over views named after the input tables.  The test suite compares each
+query's Spark result with its SQL over the same input.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return out
