@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
 def path(p: str) -> str:
     return "$." + p if not p.startswith("$") else p
 
@@ -22,21 +19,28 @@ def get(v: Column, p: str) -> Column:
     return F.try_variant_get(v, path(p), "variant")
 
 
-def vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def kind(v: Column) -> Column:
+    """First character of the value's compact JSON text: '{' object,
+    '[' array, '"' string, 't'/'f' boolean, 'n' null, else a number; null
+    when the value is absent.  Cheaper than ``schema_of_variant``, which
+    walks a whole nested value to describe it."""
+    return F.substring(F.to_json(v), 1, 1)
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(kind(v) == "{", F.lit(False))
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("ARRAY"), F.lit(False))
+    return F.coalesce(kind(v) == "[", F.lit(False))
+
+
+def is_string(v: Column) -> Column:
+    return F.coalesce(kind(v) == '"', F.lit(False))
 
 
 def is_number(v: Column) -> Column:
-    t = vtype(v)
-    return F.coalesce(t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit(False))
+    return F.coalesce(kind(v).rlike("^[-0-9]$"), F.lit(False))
 
 
 def as_text(v: Column) -> Column:

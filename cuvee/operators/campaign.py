@@ -196,3 +196,67 @@ def snapshot_document(rows: DataFrame, window_start: dt.date, window_end: dt.dat
         F.struct(F.lit(window_start.isoformat()).alias("start"),
                  F.lit(window_end.isoformat()).alias("end")).alias("window"),
         F.lit(generated_at.strftime("%Y-%m-%dT%H:%M:%SZ")).alias("generated_at"))
+
+
+def snapshot_rows_one_pass(lines: DataFrame, audiences: DataFrame, sizes: DataFrame, skus: DataFrame,
+                           days: DataFrame, recipients: DataFrame, owned=OWNED,
+                           channels=REPORTED_CHANNELS) -> DataFrame:
+    """Every snapshot section from a single aggregation.
+
+    Each campaign line is tagged with the (section, key) cells it counts
+    in (its audience if owned, POS, its bundle, its channel, its local day,
+    the totals, and owned totals), exploded once and aggregated once; a
+    spine of the declared keys then zero-fills the cells.  Values equal
+    those of the per-section operators.
+    """
+    c = F.col
+    spark = lines.sparkSession
+    tagged = join_hot_key(lines, audiences, "customer_id", GUEST)
+    owned_line = c("channel").isin(*owned)
+    cell = lambda section, key: F.struct(F.lit(section).alias("section"), key.alias("key"))
+    tags = F.array(
+        F.when(owned_line, cell("audiences", c("audience"))),
+        F.when(c("channel") == POS, cell("audiences", F.lit(POS))),
+        cell("sku", c("sku")),
+        F.when(c("channel").isin(*channels), cell("channel", c("channel"))),
+        cell("daily", F.date_format(c("local_day"), "yyyy-MM-dd")),
+        cell("totals", F.lit("")),
+        F.when(owned_line, cell("owned", F.lit(""))))
+    cells = tagged.select(F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_c"),
+                          "order_id", "quantity", "revenue").select("_c.*", "order_id", "quantity", "revenue")
+    agg = cells.groupBy("section", "key").agg(
+        F.count_distinct("order_id").alias("_txn"), F.sum("revenue").alias("_rev"),
+        F.sum("quantity").alias("_units"))
+    owned_txn = agg.filter(c("section") == "owned").select(c("_txn").alias("_owned"))
+    list_size = sizes.agg(F.sum("size").alias("_list"))
+    spine = (sizes.select(F.lit("audiences").alias("section"), c("audience").alias("key"),
+                          c("size").cast("bigint").alias("_size"))
+             .unionByName(spark.createDataFrame([("audiences", POS)] + [("channel", ch) for ch in channels]
+                                                + [("totals", "")], "section string, key string")
+                          .withColumn("_size", F.lit(None).cast("bigint")))
+             .unionByName(skus.select(F.lit("sku").alias("section"), c("sku").alias("key"),
+                                      F.lit(None).cast("bigint").alias("_size")))
+             .unionByName(days.select(F.lit("daily").alias("section"),
+                                      F.date_format("day", "yyyy-MM-dd").alias("key"),
+                                      F.lit(None).cast("bigint").alias("_size"))))
+    out = (spine.join(agg.filter(c("section") != "owned"), ["section", "key"], "left")
+           .join(F.broadcast(owned_txn), F.lit(True), "left").crossJoin(list_size)
+           .crossJoin(recipients))
+    txn = F.coalesce(c("_txn"), F.lit(0)).cast("bigint")
+    rev = whole_dollars(F.coalesce(c("_rev"), F.lit(0)))
+    aov = F.coalesce(F.bround(decimal_ratio(c("_rev"), txn), 2).cast("double"), F.lit(0.0))
+    is_pos = (c("section") == "audiences") & (c("key") == POS)
+    audience = (c("section") == "audiences") & ~is_pos
+    has_txn = c("section").isin("audiences", "channel", "daily", "totals")
+    null_long, null_double = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    cvr = (F.when(audience, _cvr(txn, c("_size")))
+           .when(is_pos, _cvr(txn, c("recip")))
+           .when(c("section") == "totals", _cvr(F.coalesce(c("_owned"), F.lit(0)), c("_list"))))
+    return out.select(
+        "section", "key",
+        F.when(has_txn, txn).otherwise(null_long).alias("txn"), rev.alias("rev"),
+        F.when(c("section").isin("audiences", "totals"), aov).otherwise(null_double).alias("aov"),
+        cvr.alias("cvr"),
+        F.when(c("section") == "sku", F.coalesce(c("_units"), F.lit(0)).cast("bigint")).otherwise(null_long)
+        .alias("units"),
+        F.when(is_pos, c("recip")).otherwise(null_long).alias("recip"))

@@ -23,21 +23,24 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     run, fetch time and 0-based position in the page's list.
 
     The list is ``orders`` when that is a non-empty array, else the first
-    array-valued top-level field in the body's own text order.
+    array-valued top-level field in the body's own text order.  Elements are
+    taken as JSON text straight from the body (``from_json`` into
+    ``array<string>``), which avoids re-serialising parsed values.
     """
     c = F.col
-    ok = pages.filter(c("status_code") == OK).select(
-        "page_id", "fetch_run", "fetched_at", F.try_parse_json("body").alias("_v"),
-        F.json_object_keys("body").alias("_keys"))
-    by_key = J.fields(c("_v"))
-    orders = J.elements(J.get(c("_v"), "orders"))
-    first_array = F.get(F.filter(c("_keys"), lambda k: J.is_array(F.try_element_at(by_key, k))), 0)
-    fallback = J.elements(F.try_element_at(by_key, first_array))
+    ok = pages.filter(c("status_code") == OK)
+    orders = F.from_json("body", "orders array<string>")["orders"]
+    # The fallback needs the body's key order; CASE evaluates it only for
+    # pages whose 'orders' list is missing or empty.
+    top = F.from_json("body", "map<string,string>")
+    first_array = F.get(F.filter(F.json_object_keys("body"),
+                                 lambda k: F.ltrim(F.try_element_at(top, k)).startswith("[")), 0)
+    fallback = F.from_json(F.try_element_at(top, first_array), "array<string>")
     listed = F.when(F.coalesce(F.size(orders), F.lit(0)) > 0, orders).otherwise(fallback)
-    docs = ok.select("page_id", "fetch_run", "fetched_at", F.posexplode(listed).alias("position", "_e"))
-    return (docs.filter(J.is_object(c("_e")))
+    docs = ok.select("page_id", "fetch_run", "fetched_at", F.posexplode(listed).alias("position", "doc"))
+    return (docs.filter(F.ltrim(c("doc")).startswith("{"))
             .select("page_id", c("position").cast("int").alias("position"), "fetch_run", "fetched_at",
-                    J.as_text(J.get(c("_e"), "id")).alias("order_id"), F.to_json("_e").alias("doc")))
+                    F.get_json_object("doc", "$.id").alias("order_id"), "doc"))
 
 
 VERSION_ORDER = ("fetched_at", "page_id", "position")
@@ -84,10 +87,9 @@ def _money(v, paths):
 
 def _present(v):
     """Present and not empty: not null, not JSON null, not '' and not []."""
-    t = J.vtype(v)
-    return (v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(True))
-            & ~((t == "STRING") & (J.as_text(v) == ""))
-            & ~(t.startswith("ARRAY") & (F.coalesce(F.size(J.elements(v)), F.lit(0)) == 0)))
+    k = J.kind(v)
+    return (v.isNotNull() & (k != "n") & ~((k == '"') & (J.as_text(v) == ""))
+            & ~((k == "[") & (F.coalesce(F.size(J.elements(v)), F.lit(0)) == 0)))
 
 
 def _code_text(codes):

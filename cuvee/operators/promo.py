@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.functions import localtime as LT
@@ -190,10 +190,11 @@ def seasonal_premium(flags: DataFrame, start: dt.datetime, rates: DataFrame) ->
             .crossJoin(national).crossJoin(any_cases).filter(c("_all") > 0)
             .select("season", F.coalesce(c("_median"), c("_national")).cast(RATE).alias("median"),
                     "mean", F.coalesce(c("n"), F.lit(0)).cast("bigint").alias("n")))
-    air = rows.filter(c("season") == "air").select(c("median").alias("_air"))
-    ground = rows.filter(c("season") == "ground").select(c("median").alias("_ground"))
-    return rows.crossJoin(air).crossJoin(ground).select(
-        "season", "median", "mean", "n", (c("_air") - c("_ground")).cast(RATE).alias("premium"))
+    # Two rows only: a whole-table window pairs the seasons.
+    two = Window.partitionBy()
+    air = F.max(F.when(c("season") == "air", c("median"))).over(two)
+    ground = F.max(F.when(c("season") == "ground", c("median"))).over(two)
+    return rows.select("season", "median", "mean", "n", (air - ground).cast(RATE).alias("premium"))
 
 
 def off_season_projection(forgone: DataFrame, premium: DataFrame, did: DataFrame,

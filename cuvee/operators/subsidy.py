@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.functions import localtime as LT
@@ -92,11 +92,14 @@ def rate_stability(shipped: DataFrame, years=(2025, 2026), tolerance_pct: float
     per = (spine.join(med, "year", "left").join(stats, "year", "left")
            .select("year", c("median").cast(RATE).alias("median"), "mean",
                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
-    m0 = per.filter(c("year") == first).select(c("median").alias("_m0"))
-    m1 = per.filter(c("year") == last).select(c("median").alias("_m1"))
-    drift = F.when(c("_m0").isNotNull() & c("_m1").isNotNull() & (c("_m0") != 0),
-                   F.lit(100.0) * (c("_m1") - c("_m0")).cast("double") / c("_m0").cast("double"))
-    return (per.crossJoin(m0).crossJoin(m1).withColumn("drift_pct", drift)
+    # Two rows only: a whole-table window reads both years' medians without
+    # joining the per-year result to itself.
+    both = Window.partitionBy()
+    m0 = F.max(F.when(c("year") == first, c("median"))).over(both)
+    m1 = F.max(F.when(c("year") == last, c("median"))).over(both)
+    drift = F.when(m0.isNotNull() & m1.isNotNull() & (m0 != 0),
+                   F.lit(100.0) * (m1 - m0).cast("double") / m0.cast("double"))
+    return (per.withColumn("drift_pct", drift)
             .select("year", "median", "mean", "n", "drift_pct",
                     F.when(c("drift_pct").isNotNull(), F.abs(c("drift_pct")) < tolerance_pct).alias("stable")))
 
@@ -179,8 +182,12 @@ def year_over_year(summary: DataFrame) -> DataFrame:
     wide = long.groupBy("metric", "_order").agg(
         F.max(F.when(c("period") == "prior", c("value"))).alias("prior"),
         F.max(F.when(c("period") == "current", c("value"))).alias("current"))
-    subs = wide.filter(c("metric") == "subsidy").select(c("prior").alias("_sp"), c("current").alias("_sc"))
-    return (wide.crossJoin(subs).select(
+    # Six rows only: a whole-table window carries the subsidy row's values.
+    six = Window.partitionBy()
+    subs = wide.withColumns({
+        "_sp": F.max(F.when(c("metric") == "subsidy", c("prior"))).over(six),
+        "_sc": F.max(F.when(c("metric") == "subsidy", c("current"))).over(six)})
+    return (subs.select(
         "metric", "prior", "current", (c("current") - c("prior")).alias("change"),
         F.when(c("prior") != 0, F.lit(100.0) * (c("current") - c("prior")) / c("prior")).alias("pct_change"),
         (c("_sc") - c("_sp")).alias("incremental_subsidy"),

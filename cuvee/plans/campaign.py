@@ -47,6 +47,19 @@ class Campaign:
         self.t1 = local_midnight(params.end, params.utc_offset)
         self.lines = K.campaign_lines(self.orders, self.all_lines, self.skus, self.t0, self.t1, params.utc_offset)
 
+    def cache(self) -> "Campaign":
+        """Keep the campaign lines and the tasting count in memory for a job
+        that derives every section from them."""
+        self.lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
+        self._recip = K.tasting_recipients(self.orders, self.all_lines, self.t0, self.t1,
+                                           self.p.utc_offset).persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def uncache(self) -> None:
+        self.lines.unpersist()
+        if getattr(self, "_recip", None) is not None:
+            self._recip.unpersist()
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -64,8 +77,7 @@ class Campaign:
         return K.audience_kpis(self.lines, self.audiences(), self.sizes())
 
     def pos_kpis(self) -> DataFrame:
-        recip = K.tasting_recipients(self.orders, self.all_lines, self.t0, self.t1, self.p.utc_offset)
-        return K.pos_kpis(self.lines, recip)
+        return K.pos_kpis(self.lines, self.recipients())
 
     def sku_kpis(self) -> DataFrame:
         return K.sku_kpis(self.lines, self.skus)
@@ -79,7 +91,19 @@ class Campaign:
     def totals(self) -> DataFrame:
         return K.campaign_totals(self.lines, self.sizes())
 
+    def recipients(self) -> DataFrame:
+        recip = getattr(self, "_recip", None)
+        if recip is None:
+            recip = K.tasting_recipients(self.orders, self.all_lines, self.t0, self.t1, self.p.utc_offset)
+        return recip
+
     def snapshot_rows(self) -> DataFrame:
+        """All sections in one aggregation pass."""
+        return K.snapshot_rows_one_pass(self.lines, self.audiences(), self.sizes(), self.skus,
+                                        K.day_spine(self.spark, self.p.start, self.p.end), self.recipients())
+
+    def snapshot_rows_by_section(self) -> DataFrame:
+        """The same rows from one operator per section."""
         return K.snapshot_rows(self.audience_kpis(), self.pos_kpis(), self.sku_kpis(),
                                self.channel_kpis(), self.daily_kpis(), self.totals())
 
@@ -142,7 +166,7 @@ def campaign_snapshot(spark: SparkSession, data_dir: str, params: CampaignParams
                       sink: str | None = None, dry_run: bool = False) -> DataFrame:
     """Whole campaign job: compute every section, publish one snapshot
     document (replacing the previous one) and return the snapshot rows."""
-    c = Campaign(spark, data_dir, params)
+    c = Campaign(spark, data_dir, params).cache()
     rows = c.snapshot_rows().persist(StorageLevel.MEMORY_AND_DISK)
     publish_campaign_snapshot(c, rows, sink or work_dir(spark, "campaign_snapshot"), dry_run)
     return rows
@@ -153,7 +177,7 @@ def campaign_scorecard(spark: SparkSession, data_dir: str, params: CampaignParam
     """Whole scorecard job: the snapshot first, then goal attainment, the
     breakdown totals and the daily pace from its values.  Returns the goal
     attainment; writes all three as one JSON report."""
-    c = Campaign(spark, data_dir, params)
+    c = Campaign(spark, data_dir, params).cache()
     rows = c.snapshot_rows().persist(StorageLevel.MEMORY_AND_DISK)
     attainment = G.goal_attainment(c.goals, G.actuals_from_snapshot(rows))
     totals = G.scorecard_totals(rows, c.goals, c.sizes())

@@ -215,7 +215,8 @@ def subsidy_report(spark: SparkSession, data_dir: str, params: SubsidyParams = S
     stability, per-period summaries with band and channel breakdowns and the
     incremental subsidy; returns the per-period summary.  Raises ValueError
     when there are no full-freight orders to learn the rate card from."""
-    sub = Subsidy(spark, data_dir, params)
+    fl = flags(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    sub = Subsidy(spark, data_dir, params, fl)
     card = sub.card().persist(StorageLevel.MEMORY_AND_DISK)
     if not card.filter(F.col("tier") == "overall").take(1):
         raise ValueError("no full-freight orders to learn the rate card from")
@@ -238,4 +239,6 @@ def subsidy_report(spark: SparkSession, data_dir: str, params: SubsidyParams = S
               .crossJoin(yoy.filter(F.col("metric") == "subsidy").select(
                   "incremental_subsidy", "subsidy_multiple")))
     write_json_report(report, report_path or work_dir(spark, "subsidy_report"))
+    summary.count()
+    fl.unpersist()
     return summary

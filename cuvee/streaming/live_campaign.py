@@ -29,11 +29,12 @@ def start_live_campaign(spark: SparkSession, page_stream: DataFrame, data_dir: s
         latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
         orders = distinct_by_order(flatten_orders(latest).drop("discount_pct"))
         lines = distinct_by_order(flatten_order_lines(latest))
-        campaign = Campaign(spark, data_dir, params, orders=orders, lines=lines)
+        campaign = Campaign(spark, data_dir, params, orders=orders, lines=lines).cache()
         rows = campaign.snapshot_rows().persist(StorageLevel.MEMORY_AND_DISK)
         rows.write.mode("overwrite").parquet(f"{sink}/rows")
         publish_campaign_snapshot(campaign, rows, f"{sink}/snapshot")
         rows.unpersist()
+        campaign.uncache()
         latest.unpersist()
 
     return run_complete(latest_version_state(page_stream), checkpoint, publish, available_now)
