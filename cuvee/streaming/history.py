@@ -25,7 +25,8 @@ def merged_runs(spark: SparkSession, table_dir: str) -> list[int]:
     from pyspark.errors import AnalysisException
 
     try:
-        record = spark.read.schema("run long").json(f"{table_dir}/_merged")
+        record = (spark.read.schema("run long").option("recursiveFileLookup", "true")
+                  .json(f"{table_dir}/_merged"))
     except AnalysisException:  # no record yet
         return []
     return sorted(r["run"] for r in record.collect())
