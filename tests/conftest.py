@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Collected timestamps are naive UTC values.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
