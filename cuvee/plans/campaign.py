@@ -158,7 +158,8 @@ def daily_pace(spark, data_dir, params: CampaignParams = CampaignParams()):
 def publish_campaign_snapshot(c: Campaign, rows: DataFrame, sink: str, dry_run: bool = False,
                               generated_at: dt.datetime | None = None) -> None:
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
-    doc = K.snapshot_document(rows, c.p.start, c.p.end - dt.timedelta(days=1), generated_at)
+    # The published window names its end as the exclusive local end date.
+    doc = K.snapshot_document(rows, c.p.start, c.p.end, generated_at)
     publish_snapshot(doc, sink, dry_run)
 
 
