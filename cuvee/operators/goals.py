@@ -22,28 +22,27 @@ def _pct(actual, goal):
 def actuals_from_snapshot(rows: DataFrame) -> DataFrame:
     """(dimension, key, metric, actual) rows from snapshot rows: headline
     KPIs from the totals, revenue per audience, bundle and channel, and the
-    tasting-room conversion."""
+    tasting-room conversion.  One pass: each snapshot row yields the goal
+    cells it feeds."""
     c = F.col
-    kpi = rows.filter(c("section") == "totals").select(F.explode(F.array(
-        F.struct(F.lit("txn").alias("key"), c("txn").cast("double").alias("actual")),
-        F.struct(F.lit("rev").alias("key"), c("rev").cast("double").alias("actual")),
-        F.struct(F.lit("aov").alias("key"), c("aov").alias("actual")),
-        F.struct(F.lit("cvr").alias("key"), c("cvr").alias("actual")))).alias("k")).select(
-        F.lit("kpi").alias("dimension"), c("k.key").alias("key"), c("k.key").alias("metric"),
-        c("k.actual").alias("actual"))
-    audience = rows.filter((c("section") == "audiences") & (c("key") != "POS")).select(
-        F.lit("audience").alias("dimension"), "key", F.lit("rev").alias("metric"),
-        c("rev").cast("double").alias("actual"))
-    sku = rows.filter(c("section") == "sku").select(
-        F.lit("sku").alias("dimension"), "key", F.lit("rev").alias("metric"),
-        c("rev").cast("double").alias("actual"))
-    channel = rows.filter(c("section") == "channel").select(
-        F.lit("channel").alias("dimension"), "key", F.lit("rev").alias("metric"),
-        c("rev").cast("double").alias("actual"))
-    pos = rows.filter((c("section") == "audiences") & (c("key") == "POS")).select(
-        F.lit("channel").alias("dimension"), "key", F.lit("cvr").alias("metric"),
-        c("cvr").alias("actual"))
-    return kpi.unionByName(audience).unionByName(sku).unionByName(channel).unionByName(pos)
+    section, key = c("section"), c("key")
+    pos = (section == "audiences") & (key == "POS")
+
+    def cell(cond, dimension, k, metric, actual):
+        return F.when(cond, F.struct(F.lit(dimension).alias("dimension"), k.alias("key"),
+                                     F.lit(metric).alias("metric"), actual.cast("double").alias("actual")))
+
+    totals = section == "totals"
+    cells = F.array(
+        cell(totals, "kpi", F.lit("txn"), "txn", c("txn")),
+        cell(totals, "kpi", F.lit("rev"), "rev", c("rev")),
+        cell(totals, "kpi", F.lit("aov"), "aov", c("aov")),
+        cell(totals, "kpi", F.lit("cvr"), "cvr", c("cvr")),
+        cell((section == "audiences") & ~pos, "audience", key, "rev", c("rev")),
+        cell(section == "sku", "sku", key, "rev", c("rev")),
+        cell(section == "channel", "channel", key, "rev", c("rev")),
+        cell(pos, "channel", key, "cvr", c("cvr")))
+    return rows.select(F.inline(F.filter(cells, lambda x: x.isNotNull())))
 
 
 def goal_attainment(goals: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -59,35 +58,35 @@ def goal_attainment(goals: DataFrame, actuals: DataFrame) -> DataFrame:
 
 
 def scorecard_totals(rows: DataFrame, goals: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Total row per breakdown from the already rounded snapshot rows."""
+    """Total row per breakdown from the already rounded snapshot rows, in one
+    aggregation over the rows and one over the goals."""
     c = F.col
-    rev_goal = goals.filter((c("dimension") == "kpi") & (c("key") == "rev")).agg(
-        F.max("goal").alias("_rev_goal"))
-    sku_goal = goals.filter(c("dimension") == "sku").select("key", "metric", "goal").distinct().agg(
-        F.sum("goal").alias("_sku_goal"))
+    goal = goals.select("dimension", "key", "metric", "goal").distinct().agg(
+        F.max(F.when((c("dimension") == "kpi") & (c("key") == "rev"), c("goal"))).alias("_rev_goal"),
+        F.sum(F.when(c("dimension") == "sku", c("goal"))).alias("_sku_goal"))
     size = sizes.agg(F.sum("size").alias("_list"))
-    aud = rows.filter(c("section") == "audiences").agg(
-        F.sum("txn").alias("txn"), F.sum("rev").alias("rev"),
-        F.sum(F.when(c("key") != "POS", c("txn"))).alias("_owned_txn"))
-    audience = aud.crossJoin(size).crossJoin(rev_goal).select(
-        F.lit("audience").alias("breakdown"), c("txn").cast("bigint").alias("txn"),
-        c("rev").cast("bigint").alias("rev"),
-        F.when(c("txn") != 0, c("rev").cast("double") / c("txn").cast("double")).alias("aov"),
-        F.when(c("_list") != 0, F.lit(100.0) * c("_owned_txn").cast("double") / c("_list").cast("double")).alias("cvr"),
-        c("_rev_goal").alias("goal"))
-    sku = rows.filter(c("section") == "sku").agg(F.sum("rev").alias("rev")).crossJoin(sku_goal).select(
-        F.lit("sku").alias("breakdown"), F.lit(None).cast("bigint").alias("txn"),
-        c("rev").cast("bigint").alias("rev"), F.lit(None).cast("double").alias("aov"),
-        F.lit(None).cast("double").alias("cvr"), c("_sku_goal").alias("goal"))
-    channel = rows.filter(c("section") == "channel").agg(
-        F.sum("txn").alias("txn"), F.sum("rev").alias("rev")).crossJoin(rev_goal).select(
-        F.lit("channel").alias("breakdown"), c("txn").cast("bigint").alias("txn"),
-        c("rev").cast("bigint").alias("rev"), F.lit(None).cast("double").alias("aov"),
-        F.lit(None).cast("double").alias("cvr"), c("_rev_goal").alias("goal"))
-    out = audience.unionByName(sku).unionByName(channel)
+    aud, sku, chan = (c("section") == "audiences"), (c("section") == "sku"), (c("section") == "channel")
+    sums = rows.agg(
+        F.sum(F.when(aud, c("txn"))).alias("_a_txn"), F.sum(F.when(aud, c("rev"))).alias("_a_rev"),
+        F.sum(F.when(aud & (c("key") != "POS"), c("txn"))).alias("_a_owned"),
+        F.sum(F.when(sku, c("rev"))).alias("_s_rev"),
+        F.sum(F.when(chan, c("txn"))).alias("_c_txn"), F.sum(F.when(chan, c("rev"))).alias("_c_rev"))
+    null_d = F.lit(None).cast("double")
+    breakdowns = F.array(
+        F.struct(F.lit("audience").alias("breakdown"), c("_a_txn").alias("txn"), c("_a_rev").alias("rev"),
+                 F.when(c("_a_txn") != 0, c("_a_rev").cast("double") / c("_a_txn").cast("double")).alias("aov"),
+                 F.when(c("_list") != 0, F.lit(100.0) * c("_a_owned").cast("double")
+                        / c("_list").cast("double")).alias("cvr"),
+                 c("_rev_goal").alias("goal")),
+        F.struct(F.lit("sku").alias("breakdown"), F.lit(None).cast("bigint").alias("txn"),
+                 c("_s_rev").alias("rev"), null_d.alias("aov"), null_d.alias("cvr"), c("_sku_goal").alias("goal")),
+        F.struct(F.lit("channel").alias("breakdown"), c("_c_txn").alias("txn"), c("_c_rev").alias("rev"),
+                 null_d.alias("aov"), null_d.alias("cvr"), c("_rev_goal").alias("goal")))
+    out = sums.crossJoin(size).crossJoin(goal).select(F.inline(breakdowns))
     pct = _pct(c("rev"), c("goal"))
-    return out.select("breakdown", "txn", "rev", "aov", "cvr", c("goal").cast("double").alias("goal"),
-                      pct.alias("pct"), status(pct).alias("status"))
+    return out.select("breakdown", c("txn").cast("bigint").alias("txn"), c("rev").cast("bigint").alias("rev"),
+                      "aov", "cvr", c("goal").cast("double").alias("goal"), pct.alias("pct"),
+                      status(pct).alias("status"))
 
 
 def daily_pace(daily_rows: DataFrame, goals: DataFrame, calendar: DataFrame) -> DataFrame:
