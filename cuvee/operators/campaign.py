@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cuvee.functions import localtime as LT
 from cuvee.functions.numeric import decimal_ratio, whole_dollars
 from cuvee.functions.parsing import MONEY
-from cuvee.operators.common import join_hot_key
+from cuvee.operators.common import broadcast_if_small, join_hot_key
 from cuvee.operators.model import paid_in_window
 
 OWNED = ("Inbound", "Web")
@@ -43,9 +43,9 @@ def campaign_lines(orders: DataFrame, lines: DataFrame, skus: DataFrame,
                    start: dt.datetime, end: dt.datetime, utc_offset: float = -7) -> DataFrame:
     """Bundle lines of paid orders in the window, with customer, channel,
     local day and revenue = price x quantity.  The bundle list is a small
-    configuration table and is broadcast."""
+    configuration table and is broadcast after a size check."""
     bundle = (lines.select("order_id", "line_item_id", "sku", "quantity", "price")
-              .join(F.broadcast(skus), "sku", "left_semi"))
+              .join(broadcast_if_small(skus), "sku", "left_semi"))
     return (bundle.join(window_orders(orders, start, end, utc_offset), "order_id", "inner")
             .select("order_id", "line_item_id", "customer_id", "channel", "sku", "quantity",
                     (F.col("price") * F.col("quantity")).cast(MONEY).alias("revenue"),

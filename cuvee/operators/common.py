@@ -76,6 +76,22 @@ def spine(spark, values, name: str, dtype: str = "string") -> DataFrame:
     return spark.createDataFrame([(v,) for v in values], f"{name} {dtype}")
 
 
+SMALL_TABLE_ROWS = 10_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """``table`` marked for broadcast when it holds at most ``max_rows`` rows,
+    else unchanged so the join falls back to a shuffle.
+
+    Meant for configuration tables (zones, bundle lists) that are small by
+    nature but come from files a user can replace; the row count is checked
+    once on the driver (``limit`` keeps the check cheap on a large table).
+    """
+    if table.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(table)
+    return table
+
+
 def join_hot_key(left: DataFrame, right: DataFrame, key: str, hot: str) -> DataFrame:
     """Inner equi-join on ``key`` when one key value (``hot``) may hold a
     large share of the left rows and ``right`` is unique on ``key``.

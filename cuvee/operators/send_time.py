@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cuvee.functions import localtime as LT
 from cuvee.functions.classify import is_shipped
 from cuvee.functions.parsing import MONEY
+from cuvee.operators.common import broadcast_if_small
 from cuvee.operators.model import OWNED_CHANNELS
 
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -103,14 +104,14 @@ def peak_hours(profile: DataFrame, k: int = 4) -> DataFrame:
 def assign_zone(orders: DataFrame, zones: DataFrame, owned=OWNED_CHANNELS) -> DataFrame:
     """Recipient UTC offset and zone of shipped self-serve orders.  The key
     is the upper-cased, untrimmed state; the zone table is a fixed
-    50-state list and is broadcast."""
+    state list and is broadcast after a size check."""
     c = F.col
     shipped = orders.filter((c("payment_status") == "Paid") & c("paid_at").isNotNull()
                             & c("channel").isin(*owned) & is_shipped(c("ship_to_state_code")))
     keyed = shipped.select("order_id", c("ship_to_state_code").alias("state"),
                            F.upper(c("ship_to_state_code")).alias("_key"))
     z = zones.select(c("state").alias("_key"), "utc_offset", "zone")
-    return keyed.join(F.broadcast(z), "_key", "left").select("order_id", "state", "utc_offset", "zone")
+    return keyed.join(broadcast_if_small(z), "_key", "left").select("order_id", "state", "utc_offset", "zone")
 
 
 def zone_share(zoned: DataFrame) -> DataFrame:

@@ -139,3 +139,23 @@ def test_period_flags_overlap(spark):
     assert (out["b"]["is_current"], out["b"]["is_baseline"]) == (True, False)
     assert not any(out["c"][k] for k in ("is_current", "is_prior_year", "is_baseline"))
     assert not any(out["d"][k] for k in ("is_current", "is_prior_year", "is_baseline"))
+
+
+def test_broadcast_if_small_checks_the_row_count(spark):
+    import contextlib
+    import io
+
+    from cuvee.operators.common import broadcast_if_small
+
+    def hinted(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain("extended")
+        return "strategy=broadcast" in out.getvalue()
+
+    left = spark.range(100).withColumnRenamed("id", "k")
+    small = broadcast_if_small(spark.range(3), 10).withColumnRenamed("id", "k")
+    big = broadcast_if_small(spark.range(50), 10).withColumnRenamed("id", "k")
+    assert hinted(left.join(small, "k"))
+    assert not hinted(left.join(big, "k"))
+    assert left.join(big, "k").count() == 50
