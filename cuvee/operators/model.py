@@ -55,17 +55,23 @@ def coerce_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def distinct_by_order(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once, co-partitioned by order id."""
-    return df.repartition("order_id").distinct()
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact repeated rows once.
+
+    Repeats are merged map-side before the shuffle, and rows are hashed on
+    all columns, so an order id holding a large share of the rows still
+    spreads over many tasks.  Joins on order id shuffle the de-duplicated
+    rows afterwards, where adaptive skew handling can split a hot id.
+    """
+    return df.distinct()
 
 
 def distinct_orders(raw_orders: DataFrame) -> DataFrame:
-    return distinct_by_order(coerce_orders(raw_orders))
+    return distinct_rows(coerce_orders(raw_orders))
 
 
 def distinct_lines(raw_lines: DataFrame) -> DataFrame:
-    return distinct_by_order(coerce_lines(raw_lines))
+    return distinct_rows(coerce_lines(raw_lines))
 
 
 def with_line_classes(lines: DataFrame) -> DataFrame:

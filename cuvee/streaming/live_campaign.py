@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cuvee.operators.ingest import flatten_order_lines, flatten_orders
-from cuvee.operators.model import distinct_by_order
+from cuvee.operators.model import distinct_rows
 from cuvee.plans.campaign import Campaign, CampaignParams, publish_campaign_snapshot
 from cuvee.session import work_dir
 from cuvee.streaming.pages import latest_version_state, read_page_stream, run_complete
@@ -27,8 +27,8 @@ def start_live_campaign(spark: SparkSession, page_stream: DataFrame, data_dir: s
     Dimension tables (audiences, sizes, goals) are read from ``data_dir``."""
     def publish(latest: DataFrame, batch_id: int) -> None:
         latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-        orders = distinct_by_order(flatten_orders(latest).drop("discount_pct"))
-        lines = distinct_by_order(flatten_order_lines(latest))
+        orders = distinct_rows(flatten_orders(latest).drop("discount_pct"))
+        lines = distinct_rows(flatten_order_lines(latest))
         campaign = Campaign(spark, data_dir, params, orders=orders, lines=lines).cache()
         rows = campaign.snapshot_rows().persist(StorageLevel.MEMORY_AND_DISK)
         rows.write.mode("overwrite").parquet(f"{sink}/rows")
