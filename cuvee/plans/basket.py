@@ -17,7 +17,7 @@ from cuvee.functions.localtime import local_midnight
 from cuvee.operators import basket as B
 from cuvee.operators.model import distinct_lines, distinct_orders
 from cuvee.session import work_dir
-from cuvee.sources.reports import write_json_report
+from cuvee.sources.reports import write_json_report, write_result
 from cuvee.sources.tables import read_table
 
 
@@ -114,7 +114,7 @@ def top_featured_codes(spark, data_dir, params: BasketParams = BasketParams()):
 
 
 def basket_report(spark: SparkSession, data_dir: str, params: BasketParams = BasketParams(),
-                  report_path: str | None = None) -> DataFrame:
+                  report_path: str | None = None, result_path: str | None = None) -> DataFrame:
     """Whole basket job: one summary row, plus a nested JSON report of the
     window, featured set, attach, depth and every magnum sold.
 
@@ -122,6 +122,7 @@ def basket_report(spark: SparkSession, data_dir: str, params: BasketParams = Bas
     """
     b = Basket(spark, data_dir, params)
     b.window.persist(StorageLevel.MEMORY_AND_DISK)
+    row = None
     try:
         summary = B.window_summary(b.window)
         featured = B.select_featured(b.featured, params.vintage)
@@ -161,10 +162,12 @@ def basket_report(spark: SparkSession, data_dir: str, params: BasketParams = Bas
             F.col("pct_3plus_any").alias("depth_pct_3plus_any"),
             F.transform("_audit", lambda s: s.dropFields("_order")).alias("all_magnums"))
         write_json_report(report, report_path or work_dir(spark, "basket_report"))
-        return row.select(
+        return write_result(row.select(
             "window_start", "window_end", "featured_label", "featured_skus",
             "featured_units", "featured_orders", "featured_revenue",
             "attach_revenue", "attach_bottles", "orders_with_attach", "total_wine_in_orders",
-            "pct_3plus_featured", "pct_3plus_any")
+            "pct_3plus_featured", "pct_3plus_any"), result_path or work_dir(spark, "basket_summary"))
     finally:
+        if row is not None:
+            row.unpersist()
         b.window.unpersist()

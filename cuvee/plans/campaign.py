@@ -20,7 +20,7 @@ from cuvee.operators.common import spine
 from cuvee.operators.model import distinct_lines, distinct_orders
 from cuvee.session import work_dir
 from cuvee.sources.audience import read_audience_map
-from cuvee.sources.reports import publish_snapshot, write_json_report
+from cuvee.sources.reports import publish_snapshot, write_json_report, write_result
 from cuvee.sources.tables import read_table
 
 
@@ -164,17 +164,23 @@ def publish_campaign_snapshot(c: Campaign, rows: DataFrame, sink: str, dry_run:
 
 
 def campaign_snapshot(spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams(),
-                      sink: str | None = None, dry_run: bool = False) -> DataFrame:
+                      sink: str | None = None, dry_run: bool = False,
+                      result_path: str | None = None) -> DataFrame:
     """Whole campaign job: compute every section, publish one snapshot
-    document (replacing the previous one) and return the snapshot rows."""
+    document (replacing the previous one) and return the snapshot rows,
+    written as a table at ``result_path``."""
     c = Campaign(spark, data_dir, params).cache()
     rows = c.snapshot_rows().persist(StorageLevel.MEMORY_AND_DISK)
-    publish_campaign_snapshot(c, rows, sink or work_dir(spark, "campaign_snapshot"), dry_run)
-    return rows
+    try:
+        publish_campaign_snapshot(c, rows, sink or work_dir(spark, "campaign_snapshot"), dry_run)
+        return write_result(rows, result_path or work_dir(spark, "campaign_snapshot_rows"))
+    finally:
+        rows.unpersist()
+        c.uncache()
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams(),
-                       report_path: str | None = None) -> DataFrame:
+                       report_path: str | None = None, result_path: str | None = None) -> DataFrame:
     """Whole scorecard job: the snapshot first, then goal attainment, the
     breakdown totals and the daily pace from its values.  Returns the goal
     attainment; writes all three as one JSON report."""
@@ -187,8 +193,12 @@ def campaign_scorecard(spark: SparkSession, data_dir: str, params: CampaignParam
     report = (attainment.agg(F.sort_array(F.collect_list(F.struct(*attainment.columns))).alias("goals"))
               .crossJoin(totals.agg(F.collect_list(F.struct(*totals.columns)).alias("totals")))
               .crossJoin(pace.agg(F.sort_array(F.collect_list(F.struct(*pace.columns))).alias("pace"))))
-    write_json_report(report, report_path or work_dir(spark, "campaign_scorecard"))
-    return attainment
+    try:
+        write_json_report(report, report_path or work_dir(spark, "campaign_scorecard"))
+        return write_result(attainment, result_path or work_dir(spark, "campaign_scorecard_goals"))
+    finally:
+        rows.unpersist()
+        c.uncache()
 
 
 def read_audience_map_query(spark, data_dir):

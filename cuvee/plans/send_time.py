@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cuvee.operators import send_time as ST
 from cuvee.plans.model import facts, orders
 from cuvee.session import work_dir
-from cuvee.sources.reports import write_json_report
+from cuvee.sources.reports import write_json_report, write_result
 from cuvee.sources.tables import read_table
 
 
@@ -64,7 +64,7 @@ def send_hour_reach(spark, data_dir, params: SendTimeParams = SendTimeParams()):
 
 
 def send_time_report(spark: SparkSession, data_dir: str, params: SendTimeParams = SendTimeParams(),
-                     report_path: str | None = None) -> DataFrame:
+                     report_path: str | None = None, result_path: str | None = None) -> DataFrame:
     """Whole send-time job: one row per non-empty segment with its best
     window and peak hours; writes a JSON report with the windows, zone
     shares, legal reach by send hour and the hour profiles of all owned
@@ -94,5 +94,9 @@ def send_time_report(spark: SparkSession, data_dir: str, params: SendTimeParams
         .crossJoin(hours_of("all days").withColumnRenamed("all_days", "hour_orders_all"))
         .crossJoin(hours_of(day).withColumnRenamed(day, "hour_orders_weekday"))
         .withColumn("weekday", F.lit(day)))
-    write_json_report(report, report_path or work_dir(spark, "send_time_report"))
-    return rows
+    try:
+        write_json_report(report, report_path or work_dir(spark, "send_time_report"))
+        return write_result(rows, result_path or work_dir(spark, "send_time_segments"))
+    finally:
+        rows.unpersist()
+        profile.unpersist()

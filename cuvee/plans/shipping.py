@@ -18,7 +18,7 @@ from cuvee.operators import subsidy as S
 from cuvee.operators.model import minus_years
 from cuvee.plans.model import PROMO_END, PROMO_START, flags
 from cuvee.session import work_dir
-from cuvee.sources.reports import write_json_report
+from cuvee.sources.reports import write_json_report, write_result
 
 UTC = dt.timezone.utc
 
@@ -115,11 +115,12 @@ def _struct_of(df: DataFrame, name: str) -> DataFrame:
 
 
 def promo_roi_report(spark: SparkSession, data_dir: str, params: PromoParams = PromoParams(),
-                     report_path: str | None = None) -> DataFrame:
+                     report_path: str | None = None, result_path: str | None = None) -> DataFrame:
     """Whole promotion ROI job.  Writes a JSON report with window, cohort,
     cost, incrementality, verdict and seasonality sections and returns the
     headline row.  Raises ValueError when there are no baseline cases."""
     fl = flags(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rates = report = None
     try:
         pr = Promo(spark, data_dir, params, fl)
         rates = pr.rates().persist(StorageLevel.MEMORY_AND_DISK)
@@ -136,7 +137,7 @@ def promo_roi_report(spark: SparkSession, data_dir: str, params: PromoParams = P
         report = report.persist(StorageLevel.MEMORY_AND_DISK)
         write_json_report(report, report_path or work_dir(spark, "promo_roi_report"))
         c = F.col
-        return report.select(
+        return write_result(report.select(
             c("cohort.shipped").alias("shipped"), c("cohort.cases").alias("cases"),
             c("cohort.promo_orders").alias("promo_orders"),
             c("cost.forgone_total").cast("decimal(18,2)").alias("forgone_total"),
@@ -144,9 +145,12 @@ def promo_roi_report(spark: SparkSession, data_dir: str, params: PromoParams = P
             c("incrementality.incremental_rev").alias("incremental_revenue"),
             c("verdict.profit").alias("profit"), c("verdict.net").alias("net"),
             F.when(c("incrementality.ctrl_growth").isNotNull(), c("verdict.worth_it")).alias("worth_it"),
-            c("verdict.break_even_revenue").alias("break_even_revenue"))
+            c("verdict.break_even_revenue").alias("break_even_revenue")),
+            result_path or work_dir(spark, "promo_roi_headline"))
     finally:
-        fl.unpersist()
+        for cached in (report, rates, fl):
+            if cached is not None:
+                cached.unpersist()
 
 
 @dataclass(frozen=True)
@@ -210,7 +214,7 @@ def year_over_year(spark, data_dir, params: SubsidyParams = SubsidyParams()):
 
 
 def subsidy_report(spark: SparkSession, data_dir: str, params: SubsidyParams = SubsidyParams(),
-                   report_path: str | None = None) -> DataFrame:
+                   report_path: str | None = None, result_path: str | None = None) -> DataFrame:
     """Whole subsidy job.  Writes a JSON report with the window, rate
     stability, per-period summaries with band and channel breakdowns and the
     incremental subsidy; returns the per-period summary.  Raises ValueError
@@ -218,8 +222,17 @@ def subsidy_report(spark: SparkSession, data_dir: str, params: SubsidyParams = S
     fl = flags(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     sub = Subsidy(spark, data_dir, params, fl)
     card = sub.card().persist(StorageLevel.MEMORY_AND_DISK)
-    if not card.filter(F.col("tier") == "overall").take(1):
-        raise ValueError("no full-freight orders to learn the rate card from")
+    try:
+        if not card.filter(F.col("tier") == "overall").take(1):
+            raise ValueError("no full-freight orders to learn the rate card from")
+        return _subsidy_report(spark, sub, card, params, report_path, result_path)
+    finally:
+        card.unpersist()
+        fl.unpersist()
+
+
+def _subsidy_report(spark, sub, card, params, report_path, result_path) -> DataFrame:
+    """The report and summary once the rate card is known."""
     banded = S.subsidy_bands(sub.shipped, card, params.periods()).persist(StorageLevel.MEMORY_AND_DISK)
     summary = S.subsidy_summary(banded).persist(StorageLevel.MEMORY_AND_DISK)
     by_band = S.subsidy_by_band(banded)
@@ -238,7 +251,9 @@ def subsidy_report(spark: SparkSession, data_dir: str, params: SubsidyParams = S
               .crossJoin(per_period.agg(F.collect_list(F.struct(*per_period.columns)).alias("periods")))
               .crossJoin(yoy.filter(F.col("metric") == "subsidy").select(
                   "incremental_subsidy", "subsidy_multiple")))
-    write_json_report(report, report_path or work_dir(spark, "subsidy_report"))
-    summary.count()
-    fl.unpersist()
-    return summary
+    try:
+        write_json_report(report, report_path or work_dir(spark, "subsidy_report"))
+        return write_result(summary, result_path or work_dir(spark, "subsidy_summary"))
+    finally:
+        summary.unpersist()
+        banded.unpersist()

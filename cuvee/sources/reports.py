@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def write_result(result: DataFrame, path: str) -> DataFrame:
+    """Write a job's result rows as parquet at ``path``, replacing earlier
+    output, and return them read back.
+
+    The caller gets a durable table with no lineage into the job's cached
+    inputs, so the job can release its caches before returning and the
+    result is not recomputed when it is read.
+    """
+    result.write.mode("overwrite").parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
 def write_json_report(report: DataFrame, path: str) -> None:
     """Write a one-row nested report as a single JSON document, replacing
     any earlier report at ``path``.  Null fields are kept as JSON null."""
