@@ -17,9 +17,15 @@ from cuvee.schemas import API_PAGES_SCHEMA
 
 
 def read_page_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of fetch-log pages under ``source`` as a stream, a few
-    files per micro-batch in modification-time order."""
+                     max_files_per_trigger: int = 64) -> DataFrame:
+    """Parquet files of fetch-log pages under ``source`` as a stream, up to
+    ``max_files_per_trigger`` files per micro-batch in modification-time order.
+
+    Each batch republishes the whole latest-version state, so catching up on
+    a long backlog one file per batch would cost backlog x state; taking
+    many files per batch keeps that to a few passes.  The state is a maximum
+    per order, so the batch size never changes the result.
+    """
     reader = (spark.readStream.schema(API_PAGES_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger))
     if file_glob:

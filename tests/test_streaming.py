@@ -102,3 +102,19 @@ def test_snapshot_state_batch_and_stream(spark, scratch):
     streamed = as_dicts(spark.table("snapshot_state_test"), "section")
     for section in ("sku", "daily"):
         assert streamed[section]["value"] == state[section]["value"]
+
+
+def test_ingest_stream_batch_size_does_not_change_the_tables(spark, scratch):
+    source = f"{scratch}/pages"
+    for run, docs in enumerate([[order_doc("a", "Paid"), order_doc("b", "Paid")],
+                                [order_doc("a", "Refunded")], [order_doc("c", "Paid", price=7)]], start=1):
+        write_run(spark, source, run, docs, run)
+    results = []
+    for per_batch in (1, 64):
+        tables, ckpt = f"{scratch}/tables{per_batch}", f"{scratch}/ckpt{per_batch}"
+        start_ingest_stream(read_page_stream(spark, source, max_files_per_trigger=per_batch),
+                            tables, ckpt).awaitTermination()
+        results.append((sorted(map(str, spark.read.parquet(f"{tables}/orders").collect())),
+                        sorted(map(str, spark.read.parquet(f"{tables}/lines").collect()))))
+    assert results[0] == results[1]
+    assert len(results[0][0]) == 3
