@@ -8,6 +8,7 @@ from cuvee.operators import ingest as I
 from cuvee.operators.model import coerce_orders
 from cuvee.schemas import ORDER_CSV_HEADER
 from cuvee.sources.exports import read_export_text, write_order_tables
+from tests.conftest import data_dir
 from tests.helpers import as_dicts
 
 UTC = dt.timezone.utc
@@ -124,3 +125,30 @@ def test_csv_export_round_trip(spark, scratch):
     expected = {r["order_id"]: r for r in orders.drop("discount_pct").collect()}
     for r in typed.collect():
         assert r.asDict() == expected[r["order_id"]].asDict()
+
+
+def test_charge_histogram_matches_a_count_of_the_flat_orders(spark):
+    from cuvee.plans import ingest
+
+    folder = data_dir("sf0.01")
+    edges = [Decimal(e) for e in ("0", "0.001", "1.5", "25", "50", "75", "100", "150", "1000000000")]
+    charges = [r["shipping_total"] for r in ingest.flatten_orders(spark, folder)
+               .filter("ship_to_state_code <> ''").select("shipping_total").collect()]
+    want = {b + 1: sum(1 for v in charges if edges[b] <= v < edges[b + 1]) for b in range(8)}
+    got = {r["band"]: r["orders"] for r in ingest.charge_histogram(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_ingest_checks_count_the_flat_tables(spark, scale):
+    from cuvee.plans import ingest
+
+    folder = data_dir(scale)
+    orders = ingest.flatten_orders(spark, folder).select("ship_to_state_code", "shipping_total").collect()
+    lines = ingest.flatten_order_lines(spark, folder).count()
+    with_shipping = sum(1 for r in orders if r["shipping_total"] > 0)
+    got = ingest.ingest_checks(spark, folder).collect()
+    assert len(got) == 1
+    assert got[0].asDict() == {"orders": len(orders), "lines": lines,
+                               "orders_with_state": sum(1 for r in orders if r["ship_to_state_code"] != ""),
+                               "orders_with_shipping": with_shipping, "warn": with_shipping == 0}
