@@ -152,3 +152,40 @@ def test_ingest_checks_count_the_flat_tables(spark, scale):
     assert got[0].asDict() == {"orders": len(orders), "lines": lines,
                                "orders_with_state": sum(1 for r in orders if r["ship_to_state_code"] != ""),
                                "orders_with_shipping": with_shipping, "warn": with_shipping == 0}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_unwrap_pages_matches_a_python_walk_of_the_bodies(spark, scale):
+    import os
+
+    from cuvee.plans import ingest
+
+    folder = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    pages = spark.read.parquet(f"{folder}/api_pages.parquet").select("page_id", "status_code", "body").collect()
+
+    def id_text(v):
+        if isinstance(v, bool) or v is None or isinstance(v, (dict, list)):
+            return None if v is None else json.dumps(v)
+        return v if isinstance(v, str) else str(v)
+
+    want = {}
+    for p in pages:
+        if p["status_code"] != 200:
+            continue
+        try:
+            body = json.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(body, dict):
+            continue
+        found = body.get("orders")
+        if not (isinstance(found, list) and found):
+            found = next((v for v in body.values() if isinstance(v, list)), None)
+        for i, doc in enumerate(found or []):
+            if isinstance(doc, dict):
+                want[(p["page_id"], i)] = (id_text(doc.get("id")), doc)
+    got = {(r["page_id"], r["position"]): (r["order_id"], json.loads(r["doc"]))
+           for r in ingest.unwrap_pages(spark, folder).collect()}
+    assert set(got) == set(want)
+    assert all(got[k][1] == want[k][1] for k in want)
+    assert all(got[k][0] == want[k][0] for k in want if not isinstance(want[k][1].get("id"), (bool, dict, list)))
