@@ -189,3 +189,27 @@ def test_unwrap_pages_matches_a_python_walk_of_the_bodies(spark, scale):
     assert set(got) == set(want)
     assert all(got[k][1] == want[k][1] for k in want)
     assert all(got[k][0] == want[k][0] for k in want if not isinstance(want[k][1].get("id"), (bool, dict, list)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_latest_order_versions_match_a_brute_force_pick(spark, scale):
+    import os
+
+    from cuvee.plans import ingest
+
+    folder = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = ingest.unwrap_pages(spark, folder).filter("order_id IS NOT NULL").collect()
+    best, count = {}, {}
+    for d in docs:
+        key = (d["fetched_at"], d["page_id"], d["position"])
+        count[d["order_id"]] = count.get(d["order_id"], 0) + 1
+        if d["order_id"] not in best or key > best[d["order_id"]][0]:
+            best[d["order_id"]] = (key, d)
+    got = {r["order_id"]: r for r in ingest.latest_order_versions(spark, folder).collect()}
+    assert set(got) == set(best)
+    for oid, (_, d) in best.items():
+        status = json.loads(d["doc"]).get("paymentStatus")
+        assert got[oid]["page_id"] == d["page_id"] and got[oid]["n_versions"] == count[oid]
+        assert json.loads(got[oid]["doc"]) == json.loads(d["doc"])
+        if isinstance(status, str) or status is None:
+            assert got[oid]["payment_status"] == (status or "")
