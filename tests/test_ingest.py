@@ -213,3 +213,96 @@ def test_latest_order_versions_match_a_brute_force_pick(spark, scale):
         assert json.loads(got[oid]["doc"]) == json.loads(d["doc"])
         if isinstance(status, str) or status is None:
             assert got[oid]["payment_status"] == (status or "")
+
+
+def _text(v):
+    """A JSON value as text the way the flat tables hold it."""
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return str(v)
+    return json.dumps(v, separators=(",", ":"))
+
+
+def _path(doc, path):
+    cur = doc
+    for part in path.split("."):
+        if not isinstance(cur, dict) or part not in cur:
+            return None
+        cur = cur[part]
+    return cur
+
+
+def _flat_order(doc):
+    from decimal import ROUND_HALF_UP
+
+    def first_text(*paths):
+        for p in paths:
+            v = _path(doc, p)
+            if v is not None:
+                return _text(v)
+        return ""
+
+    def money(*paths):
+        for p in paths:
+            v = _path(doc, p)
+            if isinstance(v, (int, float)) and not isinstance(v, bool):
+                return (Decimal(str(v)) / 100).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        return Decimal("0.00")
+
+    assoc = doc.get("salesAssociate")
+    if isinstance(assoc, dict):
+        name = f"{assoc.get('firstName') or ''} {assoc.get('lastName') or ''}".strip()
+        assoc_id = "" if assoc.get("id") is None else _text(assoc.get("id"))
+    elif isinstance(assoc, str):
+        name, assoc_id = assoc, ""
+    else:
+        name, assoc_id = "", ""
+    codes = ""
+    for key in ("promotions", "discountCodes"):
+        v = doc.get(key)
+        if v is None or v == "" or v == []:
+            continue
+        if isinstance(v, list):
+            codes = "|".join((e.get("title") or e.get("code") or "") if isinstance(e, dict) else _text(e)
+                             for e in v)
+        else:
+            codes = _text(v)
+        break
+    address = next((doc[k] for k in ("shipTo", "shippingAddress") if isinstance(doc.get(k), dict) and doc[k]), {})
+    state = next((_text(address[k]) for k in ("stateCode", "state") if address.get(k) is not None), "")
+    zipc = next((_text(address[k]) for k in ("zipCode", "zip") if address.get(k) is not None), "")
+    items = doc.get("items") if isinstance(doc.get("items"), list) else []
+    qty = sum(i["quantity"] for i in items if isinstance(i, dict) and isinstance(i.get("quantity"), int)
+              and not isinstance(i.get("quantity"), bool))
+    return {
+        "order_number": first_text("orderNumber"), "customer_id": first_text("customerId", "customer.id"),
+        "channel": first_text("channel"), "payment_status": first_text("paymentStatus"),
+        "fulfillment_status": first_text("fulfillmentStatus"), "club_title": first_text("clubTitle"),
+        "total": money("total", "totalAfterTip", "totals.total"), "sub_total": money("subTotal", "totals.subTotal"),
+        "shipping_total": money("shipTotal", "shippingTotal", "totals.shipTotal", "totals.shipping"),
+        "tax": money("taxTotal", "tax", "totals.tax"), "discount_total": money("discountTotal", "totals.discount"),
+        "item_qty": qty, "sales_associate": name, "sales_associate_id": assoc_id, "discount_codes": codes,
+        "ship_to_state_code": state, "ship_to_zip_code": zipc, "discount_pct": "",
+    }
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_flatten_orders_match_a_python_reading_of_the_documents(spark, scale):
+    import os
+
+    from cuvee.plans import ingest
+
+    folder = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    latest = {r["order_id"]: json.loads(r["doc"]) for r in ingest.latest_order_versions(spark, folder).collect()}
+    got = {r["order_id"]: r.asDict() for r in ingest.flatten_orders(spark, folder).collect()}
+    assert set(got) == set(latest)
+    wrong = []
+    for oid, doc in latest.items():
+        want = _flat_order(doc)
+        for col, value in want.items():
+            if got[oid][col] != value:
+                wrong.append((oid, col, got[oid][col], value))
+    assert not wrong, wrong[:10]
