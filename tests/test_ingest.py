@@ -306,3 +306,56 @@ def test_flatten_orders_match_a_python_reading_of_the_documents(spark, scale):
             if got[oid][col] != value:
                 wrong.append((oid, col, got[oid][col], value))
     assert not wrong, wrong[:10]
+
+
+def _flat_lines(doc, header):
+    from decimal import ROUND_HALF_UP
+
+    def num(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+    def cents(v):
+        return (Decimal(str(v)) / 100).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    def text(item, key):
+        return "" if item.get(key) is None else _text(item[key])
+
+    out = []
+    for item in doc.get("items") if isinstance(doc.get("items"), list) else []:
+        if not isinstance(item, dict):
+            item = {}
+        q = item.get("quantity")
+        qty = q if isinstance(q, int) and not isinstance(q, bool) else 0
+        price = cents(item["price"]) if num(item.get("price")) else Decimal("0.00")
+        original = cents(item["originalPrice"]) if num(item.get("originalPrice")) else price
+        tax = next((cents(item[k]) for k in ("taxTotal", "tax") if num(item.get(k))), Decimal("0.00"))
+        title = next((_text(item[k]) for k in ("productTitle", "title") if item.get(k) not in (None, "")), "")
+        out.append((text(item, "id"), text(item, "sku"), title, text(item, "type"), qty, original, price,
+                    (original * qty).quantize(Decimal("0.01"), ROUND_HALF_UP),
+                    (price * qty).quantize(Decimal("0.01"), ROUND_HALF_UP),
+                    cents(item["discountTotal"]) if num(item.get("discountTotal")) else Decimal("0.00"), tax,
+                    text(item, "vintage"), text(item, "format"), header["channel"], header["sales_associate"],
+                    header["ship_to_state_code"], header["payment_status"]))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_flatten_order_lines_match_a_python_reading_of_the_documents(spark, scale):
+    import os
+
+    from cuvee.plans import ingest
+
+    folder = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    latest = {r["order_id"]: json.loads(r["doc"]) for r in ingest.latest_order_versions(spark, folder).collect()}
+    headers = {r["order_id"]: r.asDict() for r in ingest.flatten_orders(spark, folder).collect()}
+    cols = ["line_item_id", "sku", "product_title", "type", "quantity", "original_price", "price", "original_total",
+            "price_total", "discount_total", "tax_total", "vintage", "format", "channel", "sales_associate",
+            "ship_to_state_code", "payment_status"]
+    got = {}
+    for r in ingest.flatten_order_lines(spark, folder).collect():
+        got.setdefault(r["order_id"], []).append(tuple(r[c] for c in cols))
+    want = {oid: _flat_lines(doc, headers[oid]) for oid, doc in latest.items()}
+    want = {k: v for k, v in want.items() if v}
+    assert set(got) == set(want)
+    wrong = [(oid, sorted(got[oid]), sorted(want[oid])) for oid in want if sorted(got[oid]) != sorted(want[oid])]
+    assert not wrong, wrong[:3]
