@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm.tables import text_bytes
+from cuvee.llm.tables import stored, text_bytes
 
 SPACE = "▁"
 # Pieces hold spaces at their start only and no line feed, so no piece crosses
@@ -199,8 +199,8 @@ def encode(docs: DataFrame, model_file: str, unigram: bool = False, block_words:
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = piece_table(docs.sparkSession, model_file)
-    blocks = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")).mapInArrow(
-        _blocks(model.serialized_model_proto(), block_words, long_word), BLOCKS)
+    blocks = stored(docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")).mapInArrow(
+        _blocks(model.serialized_model_proto(), block_words, long_word), BLOCKS), "token-blocks")
     listed = (blocks.select("block", F.posexplode(F.arrays_zip("words", "known")).alias("at", "w"))
               .select("block", "at", F.col("w.words").alias("word"), F.col("w.known").alias("known")))
     # Blocks hold a word once, so a frequent word has one entry per block.
