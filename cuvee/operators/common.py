@@ -25,23 +25,6 @@ def top_k(groups: DataFrame, k: int, order: list[Column], rank_col: str = "rank"
     return ranked
 
 
-def with_share(df: DataFrame, measure: str, share_col: str, by: list[str] | None = None,
-               default=None) -> DataFrame:
-    """Each row's share of its group's (or the whole input's) total.
-
-    The totals come from a separate aggregate joined back, so no window ever
-    pulls an unpartitioned input into one task.
-    """
-    by = by or []
-    totals = df.groupBy(*by).agg(F.sum(measure).alias("_total"))
-    joined = df.join(totals, by, "left") if by else df.crossJoin(totals)
-    share = F.when(F.col("_total") != 0,
-                   F.col(measure).cast("double") / F.col("_total").cast("double"))
-    if default is not None:
-        share = F.coalesce(share, F.lit(float(default)))
-    return joined.withColumn(share_col, share).drop("_total")
-
-
 def exact_median(hist: DataFrame, keys: list[str], value: str, count: str = "cnt",
                  out: str = "median", scale: int = 3) -> DataFrame:
     """Exact median per group from a (keys, value, count) histogram.

@@ -16,6 +16,8 @@ from cuvee.functions.classify import strip_space
 from cuvee.functions.parsing import MONEY, instant
 
 OK = 200
+# A text at the start of a list element that itself starts with a brace.
+TEXT_LIKE_OBJECT = r'[\[,]\s*"\s*(\{|\\u007[bB])'
 
 
 def unwrap_pages(pages: DataFrame) -> DataFrame:
@@ -25,18 +27,24 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     The list is ``orders`` when that is a non-empty array, else the first
     array-valued top-level field in the body's own text order.  Elements are
     taken as JSON text straight from the body (``from_json`` into
-    ``array<string>``), which avoids re-serialising parsed values.
+    ``array<string>``), which avoids re-serialising parsed values.  Only where
+    a text in a list could pass for a document are the elements' JSON types
+    looked at.
     """
     c = F.col
     ok = pages.filter(c("status_code") == OK)
     orders = F.from_json("body", "orders array<string>")["orders"]
     # The fallback needs the body's key order; CASE evaluates it only for
     # pages whose 'orders' list is missing or empty.
-    top = F.from_json("body", "map<string,string>")
-    first_array = F.get(F.filter(F.json_object_keys("body"),
-                                 lambda k: F.ltrim(F.try_element_at(top, k)).startswith("[")), 0)
-    fallback = F.from_json(F.try_element_at(top, first_array), "array<string>")
-    listed = F.when(F.coalesce(F.size(orders), F.lit(0)) > 0, orders).otherwise(fallback)
+    top = F.try_parse_json("body")
+    values = J.fields(top)
+    first_array = F.get(F.filter(F.json_object_keys("body"), lambda k: J.is_array(F.try_element_at(values, k))), 0)
+    fallback = F.try_element_at(values, first_array)
+    in_orders = F.coalesce(F.size(orders), F.lit(0)) > 0
+    documents = F.transform(J.elements(F.when(in_orders, J.get(top, "orders")).otherwise(fallback)),
+                            lambda v: F.when(J.is_object(v), F.to_json(v)))
+    listed = (F.when(c("body").rlike(TEXT_LIKE_OBJECT), documents).when(in_orders, orders)
+              .otherwise(F.from_json(F.to_json(fallback), "array<string>")))
     docs = ok.select("page_id", "fetch_run", "fetched_at", F.posexplode(listed).alias("position", "doc"))
     return (docs.filter(F.ltrim(c("doc")).startswith("{"))
             .select("page_id", c("position").cast("int").alias("position"), "fetch_run", "fetched_at",
@@ -104,6 +112,13 @@ def _code_text(codes):
             .otherwise(F.coalesce(J.as_text(codes), F.lit(""))))
 
 
+def _parsed(latest: DataFrame) -> DataFrame:
+    """Order documents as Variant.  A document that repeats a key counts with
+    the key's last value instead of being lost."""
+    latest.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return latest.select("order_id", F.try_parse_json("doc").alias("_v"))
+
+
 def label_columns(v) -> dict:
     """Sales associate, discount codes and ship-to address columns."""
     sa = J.get(v, "salesAssociate")
@@ -123,7 +138,7 @@ def label_columns(v) -> dict:
 
 
 def normalize_order_labels(latest: DataFrame) -> DataFrame:
-    parsed = latest.select("order_id", F.parse_json("doc").alias("_v"))
+    parsed = _parsed(latest)
     cols = label_columns(F.col("_v"))
     return parsed.select("order_id", *[col.alias(name) for name, col in cols.items()])
 
@@ -149,7 +164,7 @@ def header_columns(v) -> dict:
 
 def flatten_orders(latest: DataFrame) -> DataFrame:
     """The 20-column flat order header of each latest order version."""
-    parsed = latest.select("order_id", F.parse_json("doc").alias("_v"))
+    parsed = _parsed(latest)
     cols = header_columns(F.col("_v"))
     return parsed.select("order_id", *[cols[n].alias(n) for n in ORDER_COLUMNS[1:]])
 
@@ -164,7 +179,7 @@ def flatten_order_lines(latest: DataFrame) -> DataFrame:
     """One row per element of ``items`` of each latest order version, with
     five header fields copied onto each line."""
     c = F.col
-    parsed = latest.select("order_id", F.parse_json("doc").alias("_v"))
+    parsed = _parsed(latest)
     header = header_columns(c("_v"))
     items = J.elements(J.get(c("_v"), "items"))
     exploded = parsed.select("order_id", *[header[h].alias(h) for h in HEADER_ON_LINES],
@@ -189,7 +204,7 @@ def flatten_order_lines(latest: DataFrame) -> DataFrame:
 def field_profile(docs: DataFrame) -> DataFrame:
     """Documents per top-level field name, and how many hold JSON null."""
     c = F.col
-    kv = docs.select(F.explode(J.fields(F.parse_json("doc"))).alias("field", "_value"))
+    kv = _parsed(docs).select(F.explode(J.fields("_v")).alias("field", "_value"))
     return kv.groupBy("field").agg(F.count(F.lit(1)).alias("docs"),
                                    F.count_if(F.is_variant_null("_value")).alias("null_docs"))
 

@@ -1,10 +1,7 @@
 """The shared order model: typed exports, line classes, order facts and flags.
 
 Exports arrive as text.  ``coerce_orders`` and ``coerce_lines`` type them row
-by row; ``distinct_orders`` and ``distinct_lines`` drop exact repeats.  Both
-de-duplications hash-partition on ``order_id`` first, so the distinct, the
-per-order line aggregate and the order-to-lines join all reuse one
-partitioning instead of shuffling again.
+by row; ``distinct_orders`` and ``distinct_lines`` drop exact repeats.
 """
 
 from __future__ import annotations
@@ -55,6 +52,19 @@ def coerce_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def paid_near(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rows of a text export that may be paid in [start, end).
+
+    ISO text sorts by date, and its date is at most a day off the UTC one, so
+    this plain comparison reaches the file scan and skips row groups; the exact
+    test on typed columns follows.
+    """
+    day = dt.timedelta(days=1)
+    first, after = (start.astimezone(dt.timezone.utc) - day).date(), (end.astimezone(dt.timezone.utc) + 2 * day).date()
+    return raw.filter((F.col("payment_status") == PAID) & (F.col("paid_at") >= first.isoformat())
+                      & (F.col("paid_at") < after.isoformat()))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows once.
 

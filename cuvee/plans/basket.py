@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.localtime import local_midnight
 from cuvee.operators import basket as B
-from cuvee.operators.model import distinct_lines, distinct_orders
-from cuvee.session import work_dir
+from cuvee.operators.model import distinct_lines, distinct_orders, paid_near
+from cuvee.session import output_dir
 from cuvee.sources.reports import write_json_report, write_result
 from cuvee.sources.tables import read_table
 
@@ -34,9 +34,9 @@ class Basket:
 
     def __init__(self, spark: SparkSession, data_dir: str, params: BasketParams = BasketParams()):
         self.spark, self.data_dir, self.p = spark, data_dir, params
-        lines = distinct_lines(read_table(spark, data_dir, "order_lines"))
-        self.window = B.window_lines(lines, local_midnight(params.start, params.utc_offset),
-                                     local_midnight(params.end, params.utc_offset))
+        start, end = (local_midnight(day, params.utc_offset) for day in (params.start, params.end))
+        lines = distinct_lines(paid_near(read_table(spark, data_dir, "order_lines"), start, end))
+        self.window = B.window_lines(lines, start, end)
         self.wine = B.wine_lines(self.window)
         self.magnums = B.magnum_lines(self.window)
         self.featured = B.featured_lines(self.magnums, params.vintage)
@@ -161,12 +161,12 @@ def basket_report(spark: SparkSession, data_dir: str, params: BasketParams = Bas
             F.col("pct_3plus_featured").alias("depth_pct_3plus"),
             F.col("pct_3plus_any").alias("depth_pct_3plus_any"),
             F.transform("_audit", lambda s: s.dropFields("_order")).alias("all_magnums"))
-        write_json_report(report, report_path or work_dir(spark, "basket_report"))
+        write_json_report(report, report_path or output_dir(spark, "basket_report", data_dir))
         return write_result(row.select(
             "window_start", "window_end", "featured_label", "featured_skus",
             "featured_units", "featured_orders", "featured_revenue",
             "attach_revenue", "attach_bottles", "orders_with_attach", "total_wine_in_orders",
-            "pct_3plus_featured", "pct_3plus_any"), result_path or work_dir(spark, "basket_summary"))
+            "pct_3plus_featured", "pct_3plus_any"), result_path or output_dir(spark, "basket_summary", data_dir))
     finally:
         if row is not None:
             row.unpersist()

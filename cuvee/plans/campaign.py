@@ -17,8 +17,8 @@ from cuvee.functions.localtime import local_midnight
 from cuvee.operators import campaign as K
 from cuvee.operators import goals as G
 from cuvee.operators.common import spine
-from cuvee.operators.model import distinct_lines, distinct_orders
-from cuvee.session import work_dir
+from cuvee.operators.model import distinct_lines, distinct_orders, paid_near
+from cuvee.session import output_dir
 from cuvee.sources.audience import read_audience_map
 from cuvee.sources.reports import publish_snapshot, write_json_report, write_result
 from cuvee.sources.tables import read_table
@@ -39,12 +39,13 @@ class Campaign:
     def __init__(self, spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams(),
                  orders: DataFrame | None = None, lines: DataFrame | None = None):
         self.spark, self.data_dir, self.p = spark, data_dir, params
-        self.orders = orders if orders is not None else distinct_orders(read_table(spark, data_dir, "shop_orders"))
+        self.t0 = local_midnight(params.start, params.utc_offset)
+        self.t1 = local_midnight(params.end, params.utc_offset)
+        self.orders = orders if orders is not None else distinct_orders(
+            paid_near(read_table(spark, data_dir, "shop_orders"), self.t0, self.t1))
         self.all_lines = lines if lines is not None else distinct_lines(read_table(spark, data_dir, "order_lines"))
         self.goals = read_table(spark, data_dir, "campaign_goals")
         self.skus = K.bundle_skus(self.goals)
-        self.t0 = local_midnight(params.start, params.utc_offset)
-        self.t1 = local_midnight(params.end, params.utc_offset)
         self.lines = K.campaign_lines(self.orders, self.all_lines, self.skus, self.t0, self.t1, params.utc_offset)
 
     def cache(self) -> "Campaign":
@@ -67,10 +68,7 @@ class Campaign:
         return self.table("audience_sizes")
 
     def audiences(self) -> DataFrame:
-        known = read_audience_map(self.table("audience_map"), self.table("club_members"))
-        assignments = known.select("customer_id", "audience")
-        members = known.filter("is_member").select("customer_id")
-        return K.assign_audience(self.lines, assignments, members,
+        return K.assign_audience(self.lines, self.table("audience_map"), self.table("club_members"),
                                  self.p.member_default, self.p.other_default)
 
     def audience_kpis(self) -> DataFrame:
@@ -172,8 +170,8 @@ def campaign_snapshot(spark: SparkSession, data_dir: str, params: CampaignParams
     c = Campaign(spark, data_dir, params).cache()
     rows = c.snapshot_rows().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        publish_campaign_snapshot(c, rows, sink or work_dir(spark, "campaign_snapshot"), dry_run)
-        return write_result(rows, result_path or work_dir(spark, "campaign_snapshot_rows"))
+        publish_campaign_snapshot(c, rows, sink or output_dir(spark, "campaign_snapshot", data_dir), dry_run)
+        return write_result(rows, result_path or output_dir(spark, "campaign_snapshot_rows", data_dir))
     finally:
         rows.unpersist()
         c.uncache()
@@ -194,8 +192,8 @@ def campaign_scorecard(spark: SparkSession, data_dir: str, params: CampaignParam
               .crossJoin(totals.agg(F.collect_list(F.struct(*totals.columns)).alias("totals")))
               .crossJoin(pace.agg(F.sort_array(F.collect_list(F.struct(*pace.columns))).alias("pace"))))
     try:
-        write_json_report(report, report_path or work_dir(spark, "campaign_scorecard"))
-        return write_result(attainment, result_path or work_dir(spark, "campaign_scorecard_goals"))
+        write_json_report(report, report_path or output_dir(spark, "campaign_scorecard", data_dir))
+        return write_result(attainment, result_path or output_dir(spark, "campaign_scorecard_goals", data_dir))
     finally:
         rows.unpersist()
         c.uncache()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cuvee.operators import ingest as I
 from cuvee.schemas import ORDER_CSV_HEADER
-from cuvee.session import work_dir
+from cuvee.session import output_dir
 from cuvee.sources.exports import read_export_text, write_order_tables
 from cuvee.sources.reports import write_json_report
 from cuvee.sources.tables import read_table
@@ -64,7 +64,7 @@ def charge_histogram(spark, data_dir):
 def write_order_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the flat order and line tables as headed CSV (overwriting) and
     return the order export read back as text."""
-    out_dir = out_dir or work_dir(spark, "order_exports")
+    out_dir = out_dir or output_dir(spark, "order_exports", data_dir)
     latest = _latest(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     orders_path, lines_path = f"{out_dir}/orders", f"{out_dir}/items"
     write_order_tables(I.flatten_orders(latest), I.flatten_order_lines(latest), orders_path, lines_path)
@@ -76,7 +76,7 @@ def ingest_order_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Whole ingest job: raw pages in; the flat order table and line table
     written as Parquet (overwriting); ingest checks and the shipping-charge
     histogram written as a JSON report.  Returns the flat order table."""
-    out_dir = out_dir or work_dir(spark, "ingest")
+    out_dir = out_dir or output_dir(spark, "ingest", data_dir)
     latest = _latest(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         orders, lines = I.flatten_orders(latest), I.flatten_order_lines(latest)

@@ -64,6 +64,7 @@ def tag_periods(spark, data_dir, start: dt.datetime = PROMO_START, end: dt.datet
 
 def paid_in_window(spark, data_dir, start: dt.date = dt.date(2026, 7, 14), end: dt.date = dt.date(2026, 7, 25),
                    utc_offset: float = WINERY_OFFSET, channels=M.OWNED_CHANNELS):
-    kept = M.paid_in_window(orders(spark, data_dir), local_midnight(start, utc_offset),
-                            local_midnight(end, utc_offset), utc_offset, channels)
+    bounds = local_midnight(start, utc_offset), local_midnight(end, utc_offset)
+    near = M.distinct_orders(M.paid_near(read_table(spark, data_dir, "shop_orders"), *bounds))
+    kept = M.paid_in_window(near, *bounds, utc_offset, channels)
     return kept.select("order_id", "customer_id", "channel", "paid_at", "total", "local_day")

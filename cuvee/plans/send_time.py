@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cuvee.operators import send_time as ST
 from cuvee.plans.model import facts, orders
-from cuvee.session import work_dir
+from cuvee.session import output_dir
 from cuvee.sources.reports import write_json_report, write_result
 from cuvee.sources.tables import read_table
 
@@ -95,8 +95,8 @@ def send_time_report(spark: SparkSession, data_dir: str, params: SendTimeParams
         .crossJoin(hours_of(day).withColumnRenamed(day, "hour_orders_weekday"))
         .withColumn("weekday", F.lit(day)))
     try:
-        write_json_report(report, report_path or work_dir(spark, "send_time_report"))
-        return write_result(rows, result_path or work_dir(spark, "send_time_segments"))
+        write_json_report(report, report_path or output_dir(spark, "send_time_report", data_dir))
+        return write_result(rows, result_path or output_dir(spark, "send_time_segments", data_dir))
     finally:
         rows.unpersist()
         profile.unpersist()

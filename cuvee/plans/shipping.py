@@ -17,7 +17,7 @@ from cuvee.operators import promo as P
 from cuvee.operators import subsidy as S
 from cuvee.operators.model import minus_years
 from cuvee.plans.model import PROMO_END, PROMO_START, flags
-from cuvee.session import work_dir
+from cuvee.session import output_dir
 from cuvee.sources.reports import write_json_report, write_result
 
 UTC = dt.timezone.utc
@@ -135,7 +135,7 @@ def promo_roi_report(spark: SparkSession, data_dir: str, params: PromoParams = P
                   .crossJoin(_struct_of(did, "incrementality")).crossJoin(_struct_of(verdict, "verdict"))
                   .crossJoin(seasonality))
         report = report.persist(StorageLevel.MEMORY_AND_DISK)
-        write_json_report(report, report_path or work_dir(spark, "promo_roi_report"))
+        write_json_report(report, report_path or output_dir(spark, "promo_roi_report", data_dir))
         c = F.col
         return write_result(report.select(
             c("cohort.shipped").alias("shipped"), c("cohort.cases").alias("cases"),
@@ -146,7 +146,7 @@ def promo_roi_report(spark: SparkSession, data_dir: str, params: PromoParams = P
             c("verdict.profit").alias("profit"), c("verdict.net").alias("net"),
             F.when(c("incrementality.ctrl_growth").isNotNull(), c("verdict.worth_it")).alias("worth_it"),
             c("verdict.break_even_revenue").alias("break_even_revenue")),
-            result_path or work_dir(spark, "promo_roi_headline"))
+            result_path or output_dir(spark, "promo_roi_headline", data_dir))
     finally:
         for cached in (report, rates, fl):
             if cached is not None:
@@ -252,8 +252,8 @@ def _subsidy_report(spark, sub, card, params, report_path, result_path) -> DataF
               .crossJoin(yoy.filter(F.col("metric") == "subsidy").select(
                   "incremental_subsidy", "subsidy_multiple")))
     try:
-        write_json_report(report, report_path or work_dir(spark, "subsidy_report"))
-        return write_result(summary, result_path or work_dir(spark, "subsidy_summary"))
+        write_json_report(report, report_path or output_dir(spark, "subsidy_report", data_dir))
+        return write_result(summary, result_path or output_dir(spark, "subsidy_summary", data_dir))
     finally:
         summary.unpersist()
         banded.unpersist()

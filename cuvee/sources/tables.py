@@ -6,8 +6,6 @@ folder.  Order and line exports can also be read from headed CSV.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cuvee.schemas import (LINE_CSV_HEADER, LINE_EXPORT_COLUMNS,
@@ -50,6 +48,3 @@ def read_export_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     df = df.na.fill("")
     return df.toDF(*columns)
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(path)

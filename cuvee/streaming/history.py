@@ -1,11 +1,8 @@
 """A standing order table merged one fetch run at a time, restartable.
 
-Each merge folds one run's order versions into the table by order id: a
-version replaces the stored one only if it is later (fetch time, then page,
-then position).  The fold is a maximum, so merging runs in any grouping
-gives the same table and merging a run twice changes nothing.  Every merge
-writes a new table version and then records the run as merged; a restarted
-job reads the record and continues with the first unmerged run.
+Every run becomes one part of the table (see ``pages``).  Its finished parts
+are also the record of what is merged, so a restarted job takes up the runs
+that are missing, late ones included.
 """
 
 from __future__ import annotations
@@ -13,67 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.operators.ingest import flatten_orders, latest_versions, unwrap_pages
-from cuvee.schemas import API_PAGES_SCHEMA
-from cuvee.session import work_dir
-
-VERSION_COLUMNS = ("order_id", "page_id", "fetched_at", "position", "doc")
+from cuvee.operators.ingest import flatten_orders
+from cuvee.session import job_dir
+from cuvee.sources.tables import read_table
+from cuvee.streaming.pages import add_part, finished_parts, standing_versions
 
 
 def merged_runs(spark: SparkSession, table_dir: str) -> list[int]:
-    """Runs already merged into the table, from its merge record."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        record = (spark.read.schema("run long").option("recursiveFileLookup", "true")
-                  .json(f"{table_dir}/_merged"))
-    except AnalysisException:  # no record yet
-        return []
-    return sorted(r["run"] for r in record.collect())
+    return sorted(int(part.removeprefix("run_")) for part in finished_parts(spark, table_dir))
 
 
-def merge_run(spark: SparkSession, pages: DataFrame, run: int, table_dir: str, previous: int | None) -> None:
-    """Merge one run's versions into the table version of ``previous`` and
-    write the result as the version of ``run``."""
-    docs = unwrap_pages(pages.filter(F.col("fetch_run") == run))
-    incoming = latest_versions(docs).select(*VERSION_COLUMNS)
-    if previous is not None:
-        incoming = spark.read.parquet(f"{table_dir}/versions/run={previous}").select(
-            *VERSION_COLUMNS).unionByName(incoming)
-    table = latest_versions(incoming).select(*VERSION_COLUMNS)
-    table.write.mode("overwrite").parquet(f"{table_dir}/versions/run={run}")
-    spark.createDataFrame([(run,)], "run long").write.mode("overwrite").json(f"{table_dir}/_merged/run_{run}")
+def merge_run(pages: DataFrame, run: int, table_dir: str) -> None:
+    add_part(pages.filter(F.col("fetch_run") == run), table_dir, f"run_{run}")
 
 
-def upsert_runs(spark: SparkSession, pages: DataFrame, table_dir: str, stop_after: int | None = None) -> int | None:
-    """Merge every unmerged run in ascending order; returns the last merged
-    run.  ``stop_after`` merges at most that many runs (to stop a job part
-    way and resume it later)."""
-    done = merged_runs(spark, table_dir)
-    last = done[-1] if done else None
+def upsert_runs(spark: SparkSession, pages: DataFrame, table_dir: str, stop_after: int | None = None) -> None:
+    """Merge every unmerged run in ascending order, at most ``stop_after`` of
+    them (to stop a job part way and resume it later)."""
+    done = set(merged_runs(spark, table_dir))
     runs = [r["fetch_run"] for r in pages.select("fetch_run").distinct().orderBy("fetch_run").collect()]
-    merged = 0
-    for run in runs:
-        if last is not None and run <= last:
-            continue
-        if stop_after is not None and merged >= stop_after:
-            break
-        merge_run(spark, pages, run, table_dir, last)
-        last, merged = run, merged + 1
-    return last
+    for run in [run for run in runs if run not in done][:stop_after]:
+        merge_run(pages, run, table_dir)
 
 
-def order_table(spark: SparkSession, table_dir: str, run: int | None) -> DataFrame:
-    if run is None:
-        return flatten_orders(spark.createDataFrame([], "order_id string, page_id long, fetched_at timestamp, "
-                                                        "position int, doc string"))
-    return flatten_orders(spark.read.parquet(f"{table_dir}/versions/run={run}"))
+def order_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return flatten_orders(standing_versions(spark, table_dir))
 
 
 def upsert_order_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge every fetch run of the fetch log of ``data_dir`` into a standing
-    order table and return the flat order table after the last run."""
-    table_dir = table_dir or work_dir(spark, "order_history")
-    pages = spark.read.schema(API_PAGES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/api_pages.parquet")
-    last = upsert_runs(spark, pages, table_dir)
-    return order_table(spark, table_dir, last)
+    """Merge every new fetch run of the fetch log of ``data_dir`` into a
+    standing order table and return the flat order table."""
+    table_dir = table_dir or job_dir(spark, "order_history", data_dir, "api_pages")
+    upsert_runs(spark, read_table(spark, data_dir, "api_pages"), table_dir)
+    return order_table(spark, table_dir)

@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cuvee.operators.ingest import flatten_order_lines, flatten_orders
-from cuvee.session import work_dir
-from cuvee.streaming.pages import latest_version_state, read_page_stream, run_complete
+from cuvee.session import job_dir
+from cuvee.streaming.pages import read_page_stream, run_stream, standing_versions
 
 
-def start_ingest_stream(page_stream: DataFrame, tables_dir: str, checkpoint: str,
-                        available_now: bool = True):
-    """After each micro-batch, the order table under ``tables_dir/orders``
-    holds one row per order id from its latest version, and the line table
-    under ``tables_dir/lines`` holds exactly that version's lines, so an
-    order's lines are always replaced together with its header.  A replayed
-    batch rewrites the same tables."""
-    def publish(latest: DataFrame, batch_id: int) -> None:
-        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-        flatten_orders(latest).write.mode("overwrite").parquet(f"{tables_dir}/orders")
-        flatten_order_lines(latest).write.mode("overwrite").parquet(f"{tables_dir}/lines")
-        latest.unpersist()
-
-    return run_complete(latest_version_state(page_stream), checkpoint, publish, available_now)
+def standing_tables(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The order table (one row per order id) and the line table, both from
+    each order's latest version."""
+    latest = standing_versions(spark, table_dir)
+    return flatten_orders(latest), flatten_order_lines(latest)
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Run the ingest stream over the fetch log of ``data_dir`` until it has
-    read everything, and return the standing order table."""
-    work = work or work_dir(spark, "stream_ingest")
-    query = start_ingest_stream(read_page_stream(spark, data_dir, "api_pages.parquet"),
-                                f"{work}/tables", f"{work}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/tables/orders")
+    read everything new, and return the standing order table.  A later call
+    goes on where this one stopped."""
+    work = work or job_dir(spark, "stream_ingest", data_dir, "api_pages")
+    pages = read_page_stream(spark, f"{data_dir.rstrip('/')}/api_pages.parquet")
+    run_stream(pages, f"{work}/versions", f"{work}/checkpoint").awaitTermination()
+    return standing_tables(spark, f"{work}/versions")[0]

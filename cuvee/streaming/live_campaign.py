@@ -1,8 +1,8 @@
 """Live campaign actuals from the fetch log read as a stream.
 
-Each micro-batch updates the latest version of every order seen so far
-(streaming state), then recomputes the campaign snapshot over those
-versions and republishes it.  An order later reported with a status other
+Each micro-batch adds its order versions to a standing table, then the
+campaign snapshot over every order's latest version is computed and
+republished.  An order later reported with a status other
 than 'Paid' therefore leaves every figure, a repeated order counts once,
 and an order first seen late counts on its own local paid day.
 """
@@ -15,37 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from cuvee.operators.ingest import flatten_order_lines, flatten_orders
 from cuvee.operators.model import distinct_rows
 from cuvee.plans.campaign import Campaign, CampaignParams, publish_campaign_snapshot
-from cuvee.session import work_dir
-from cuvee.streaming.pages import latest_version_state, read_page_stream, run_complete
+from cuvee.session import job_dir
+from cuvee.streaming.pages import read_page_stream, run_stream, standing_versions
 
 
 def start_live_campaign(spark: SparkSession, page_stream: DataFrame, data_dir: str, sink: str,
                         checkpoint: str, params: CampaignParams = CampaignParams(),
                         available_now: bool = True):
-    """Start the stream.  Snapshot rows go to ``sink/rows`` and the JSON
-    snapshot document to ``sink/snapshot``; both are replaced each batch.
-    Dimension tables (audiences, sizes, goals) are read from ``data_dir``."""
-    def publish(latest: DataFrame, batch_id: int) -> None:
-        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+    """Start the stream.  Order versions gather in ``sink/versions``; snapshot
+    rows go to ``sink/rows`` and the JSON snapshot document to
+    ``sink/snapshot``, both replaced each batch.  Dimension tables (audiences,
+    sizes, goals) are read from ``data_dir``."""
+    def publish(spark: SparkSession) -> None:
+        latest = standing_versions(spark, f"{sink}/versions").persist(StorageLevel.MEMORY_AND_DISK)
         orders = distinct_rows(flatten_orders(latest).drop("discount_pct"))
         lines = distinct_rows(flatten_order_lines(latest))
         campaign = Campaign(spark, data_dir, params, orders=orders, lines=lines).cache()
         rows = campaign.snapshot_rows().persist(StorageLevel.MEMORY_AND_DISK)
-        rows.write.mode("overwrite").parquet(f"{sink}/rows")
-        publish_campaign_snapshot(campaign, rows, f"{sink}/snapshot")
-        rows.unpersist()
-        campaign.uncache()
-        latest.unpersist()
+        try:
+            rows.write.mode("overwrite").parquet(f"{sink}/rows")
+            publish_campaign_snapshot(campaign, rows, f"{sink}/snapshot")
+        finally:
+            rows.unpersist()
+            campaign.uncache()
+            latest.unpersist()
 
-    return run_complete(latest_version_state(page_stream), checkpoint, publish, available_now)
+    return run_stream(page_stream, f"{sink}/versions", checkpoint, publish, available_now)
 
 
 def live_campaign_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                          params: CampaignParams = CampaignParams()) -> DataFrame:
-    """Run the live campaign stream over the whole fetch log of ``data_dir``
-    and return the latest published snapshot rows."""
-    work = work or work_dir(spark, "live_campaign")
-    query = start_live_campaign(spark, read_page_stream(spark, data_dir, "api_pages.parquet"),
-                                data_dir, f"{work}/sink", f"{work}/checkpoint", params)
-    query.awaitTermination()
+    """Run the live campaign stream over what is new in the fetch log of
+    ``data_dir`` and return the latest published snapshot rows."""
+    work = work or job_dir(spark, "live_campaign", data_dir, "api_pages")
+    pages = read_page_stream(spark, f"{data_dir.rstrip('/')}/api_pages.parquet")
+    start_live_campaign(spark, pages, data_dir, f"{work}/sink", f"{work}/checkpoint", params).awaitTermination()
     return spark.read.parquet(f"{work}/sink/rows")

@@ -359,3 +359,31 @@ def test_flatten_order_lines_match_a_python_reading_of_the_documents(spark, scal
     assert set(got) == set(want)
     wrong = [(oid, sorted(got[oid]), sorted(want[oid])) for oid in want if sorted(got[oid]) != sorted(want[oid])]
     assert not wrong, wrong[:3]
+
+
+ODD_PAGES = [
+    # A text that starts like a list comes before the list itself.
+    (1, '{"note": "[partial] page", "data": [{"id": "kept"}]}', ["kept"]),
+    # A text element that starts like a document is none.
+    (2, '{"orders": ["{oops", {"id": "a"}, "{\\"id\\": \\"text\\"}", 5, {"id": "b"}]}', ["a", "b"]),
+    # A document repeating a key keeps the last value.
+    (3, '{"orders": [{"id": "twice", "channel": "Web", "channel": "POS"}, {"id": "c"}]}', ["twice", "c"]),
+    (4, '{"orders": null, "results": [{"id": "d"}]}', ["d"]),
+    (7, '{"orders": [], "results": [{"id": "e"}]}', []),
+    (5, '{"orders": "[{\\"id\\": \\"x\\"}]"}', []),
+    (6, 'no json', []),
+]
+
+
+def test_no_order_is_lost_or_invented_in_odd_pages(spark):
+    pages = spark.createDataFrame([(i, 1, dt.datetime(2026, 7, 14), 200, body) for i, body, _ in ODD_PAGES],
+                                  "page_id long, fetch_run long, fetched_at timestamp, status_code int, body string")
+    docs = I.unwrap_pages(pages)
+    found = {}
+    for r in docs.orderBy("page_id", "position").collect():
+        found.setdefault(r.page_id, []).append(r.order_id)
+    assert found == {i: ids for i, _, ids in ODD_PAGES if ids}
+    orders = {r.order_id: r.channel for r in I.flatten_orders(I.latest_versions(docs)).collect()}
+    assert orders["twice"] == "POS" and len(orders) == 6
+    fields = {r.field: r.docs for r in I.field_profile(docs).collect()}
+    assert fields == {"id": 6, "channel": 1}

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cuvee.operators import ingest as I
 from cuvee.streaming import history as H
 from cuvee.streaming import snapshots as SN
-from cuvee.streaming.ingest_stream import start_ingest_stream
+from cuvee.streaming.ingest_stream import standing_tables, stream_ingest_pages
 from cuvee.streaming.live_campaign import start_live_campaign
-from cuvee.streaming.pages import read_page_stream
+from cuvee.streaming.pages import read_page_stream, run_stream
 from tests.conftest import data_dir
 from tests.helpers import as_dicts
 
@@ -57,11 +57,11 @@ def test_ingest_stream_restart_and_late_versions(spark, scratch):
     source, tables, ckpt = f"{scratch}/pages", f"{scratch}/tables", f"{scratch}/ckpt"
     # A later version arrives first; the earlier one must not replace it.
     write_run(spark, source, 5, [order_doc("a", "Refunded"), order_doc("b", "Paid")], 10)
-    start_ingest_stream(read_page_stream(spark, source), tables, ckpt).awaitTermination()
+    run_stream(read_page_stream(spark, source), tables, ckpt).awaitTermination()
     write_run(spark, source, 1, [order_doc("a", "Paid", price=1)], 11)
-    start_ingest_stream(read_page_stream(spark, source), tables, ckpt).awaitTermination()
-    orders = as_dicts(spark.read.parquet(f"{tables}/orders"), "order_id")
-    lines = spark.read.parquet(f"{tables}/lines")
+    run_stream(read_page_stream(spark, source), tables, ckpt).awaitTermination()
+    orders, lines = standing_tables(spark, tables)
+    orders = as_dicts(orders, "order_id")
     assert orders["a"]["payment_status"] == "Refunded" and set(orders) == {"a", "b"}
     assert lines.filter("order_id = 'a'").first()["price"] == 200
 
@@ -75,11 +75,33 @@ def test_history_merge_laws(spark, scratch):
     part = f"{scratch}/part"
     H.upsert_runs(spark, pages, part, stop_after=3)
     assert len(H.merged_runs(spark, part)) == 3
-    last = H.upsert_runs(spark, pages, part)
-    assert sorted(H.order_table(spark, part, last).collect()) == sorted(expected.collect())
+    H.upsert_runs(spark, pages, part)
+    assert sorted(H.order_table(spark, part).collect()) == sorted(expected.collect())
     # Merging a run a second time changes nothing.
-    H.merge_run(spark, pages, last, part, last)
-    assert sorted(H.order_table(spark, part, last).collect()) == sorted(expected.collect())
+    H.merge_run(pages, H.merged_runs(spark, part)[-1], part)
+    assert sorted(H.order_table(spark, part).collect()) == sorted(expected.collect())
+
+
+def test_late_runs_are_merged(spark, scratch):
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/api_pages.parquet")
+    table = f"{scratch}/late"
+    H.upsert_runs(spark, pages.filter("fetch_run in (1, 3)"), table)
+    H.upsert_runs(spark, pages.filter("fetch_run <= 3"), table)
+    assert H.merged_runs(spark, table) == [1, 2, 3]
+    expected = I.flatten_orders(I.latest_versions(I.unwrap_pages(pages.filter("fetch_run <= 3"))))
+    assert sorted(H.order_table(spark, table).collect()) == sorted(expected.collect())
+
+
+def test_default_ingest_job_resumes_over_a_folder_table(spark, scratch):
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/api_pages.parquet")
+    table = f"{scratch}/api_pages.parquet"
+    pages.filter("fetch_run < 9").repartition(3).write.parquet(table)
+    for more in (None, pages.filter("fetch_run >= 9")):
+        if more is not None:
+            more.coalesce(1).write.mode("append").parquet(table)
+        expected = I.flatten_orders(I.latest_versions(I.unwrap_pages(spark.read.parquet(table))))
+        for job in (stream_ingest_pages, H.upsert_order_history):
+            assert sorted(job(spark, scratch).collect()) == sorted(expected.collect())
 
 
 def test_snapshot_state_batch_and_stream(spark, scratch):
@@ -112,9 +134,8 @@ def test_ingest_stream_batch_size_does_not_change_the_tables(spark, scratch):
     results = []
     for per_batch in (1, 64):
         tables, ckpt = f"{scratch}/tables{per_batch}", f"{scratch}/ckpt{per_batch}"
-        start_ingest_stream(read_page_stream(spark, source, max_files_per_trigger=per_batch),
+        run_stream(read_page_stream(spark, source, max_files_per_trigger=per_batch),
                             tables, ckpt).awaitTermination()
-        results.append((sorted(map(str, spark.read.parquet(f"{tables}/orders").collect())),
-                        sorted(map(str, spark.read.parquet(f"{tables}/lines").collect()))))
+        results.append([sorted(map(str, table.collect())) for table in standing_tables(spark, tables)])
     assert results[0] == results[1]
     assert len(results[0][0]) == 3
