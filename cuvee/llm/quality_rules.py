@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.llm.tables import stored, text_bytes
+from cuvee.operators.common import broadcast_if_small
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = list(b"#*$%&|<>")
@@ -125,17 +126,21 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeat_share: flo
     floors = list(STATISTICS.values())
     inverse = [1 / (F.pow((c(f"q{i}")[2] - c(f"q{i}")[0]) / 1.35, 2) + floors[i] ** 2) if i == j else F.lit(0.0)
                for i in range(SIZE) for j in range(SIZE)]
-    fit = passed.groupBy("family").agg(*quartiles).select(
-        "family", F.array(*[c(f"q{i}")[1] for i in range(SIZE)]).alias("centre"), F.array(*inverse).alias("inverse"))
+    fit = stored(passed.groupBy("family").agg(*quartiles).select(
+        "family", F.array(*[c(f"q{i}")[1] for i in range(SIZE)]).alias("centre"), F.array(*inverse).alias("inverse")),
+        "quality-fit")
+    # The largest family may hold a third of all documents; with a small table
+    # of fits broadcast, its rows stay spread and only sums are shuffled.
     for _ in range(steps):
-        measured = passed.join(fit, "family").select("family", "x", _distance().alias("d"))
+        measured = passed.join(broadcast_if_small(fit), "family").select("family", "x", _distance().alias("d"))
         near = measured.groupBy("family").agg(F.percentile_approx("d", core_share, 1000).alias("edge"))
-        sums = measured.join(near, "family").filter("d <= edge").groupBy("family").agg(
+        near = stored(near, "quality-edges")
+        sums = measured.join(broadcast_if_small(near), "family").filter("d <= edge").groupBy("family").agg(
             F.count(F.lit(1)).alias("n"), F.array(*[F.sum(c("x")[i]) for i in range(SIZE)]).alias("total"),
             F.array(*[F.sum(c("x")[i] * c("x")[j]) for i in range(SIZE) for j in range(SIZE)]).alias("square"))
         fit = stored(sums.mapInArrow(_estimates, "family string, centre array<double>, inverse array<double>"),
                      "quality-fit")
-    judged = (counted.join(families, ["lang", "source"], "left").join(fit, "family", "left")
+    judged = (counted.join(families, ["lang", "source"], "left").join(broadcast_if_small(fit), "family", "left")
               .withColumn("distance", F.when(~c("base_failed"), _distance())))
     return judged.select("doc_id", *COUNTS, "base_failed",
                          (~c("base_failed") & F.coalesce(c("distance") <= cutoff, F.lit(True))).alias("kept"),
