@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.operators.common import broadcast_if_small
+
 BLOCKED = "verdict:block"
 
 
@@ -93,5 +95,5 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str], min_support: float = 0
             .filter(F.size(F.array_except("rule_tokens", "tokens")) == 0)
             .groupBy("tokens").agg(F.max("confidence").alias("confidence")))
     verdict = F.coalesce("listed", F.when(c("confidence").isNotNull(), F.lit("block")), F.lit("allow"))
-    decided = judged.withColumn("tokens", F.when(c("rule").isNull(), c("tokens"))).join(hits, "tokens", "left")
+    decided = judged.withColumn("tokens", F.when(c("rule").isNull(), c("tokens"))).join(broadcast_if_small(hits), "tokens", "left")
     return decided.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "confidence")
