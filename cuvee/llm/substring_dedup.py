@@ -161,7 +161,7 @@ def _without(text: bytes, words: list[bytes], gone: np.ndarray) -> bytes:
     return b"".join(out) + text[at:]
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, group_bytes: int = 16 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 13, group_bytes: int = 8 << 20) -> DataFrame:
     """One row per document with the words left in ``text``, ``n_words``
     before, ``n_removed``, ``kept_sha256`` (of the kept words joined by one
     space) and ``other``, a struct of the document's further columns.
