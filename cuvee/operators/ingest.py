@@ -8,7 +8,7 @@ Variant; every field lookup is a JVM expression, so no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.functions import jsonpaths as J
@@ -112,11 +112,11 @@ def _code_text(codes):
             .otherwise(F.coalesce(J.as_text(codes), F.lit(""))))
 
 
-def _parsed(latest: DataFrame) -> DataFrame:
+def _parsed(latest: DataFrame, *columns: str) -> DataFrame:
     """Order documents as Variant.  A document that repeats a key counts with
     the key's last value instead of being lost."""
     latest.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return latest.select("order_id", F.try_parse_json("doc").alias("_v"))
+    return latest.select("order_id", *columns, F.try_parse_json("doc").alias("_v"))
 
 
 def label_columns(v) -> dict:
@@ -201,6 +201,30 @@ def flatten_order_lines(latest: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS)
 
 
+def order_change_history(docs: DataFrame) -> DataFrame:
+    """One row per order and period in which its payment status, fulfilment
+    status and total stayed the same, with the period's bounds.
+
+    A field that only moved or changed its form in the document is no change,
+    as values are read by the rules of the flat order table.
+    """
+    c = F.col
+    watched = ("payment_status", "fulfillment_status", "total")
+    parsed = _parsed(docs.filter("order_id is not null"), *VERSION_ORDER)
+    header = header_columns(c("_v"))
+    versions = parsed.select("order_id", *VERSION_ORDER, *[header[name].alias(name) for name in watched])
+    in_order = Window.partitionBy("order_id").orderBy(*VERSION_ORDER)
+    state = F.struct(*watched)
+    changed = F.coalesce((state != F.lag(state).over(in_order)).cast("int"), F.lit(1))
+    numbered = versions.withColumn("_new", changed).withColumn("period", F.sum("_new").over(in_order).cast("int"))
+    periods = numbered.groupBy("order_id", "period", *watched).agg(
+        F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("versions"))
+    by_period = Window.partitionBy("order_id").orderBy("period")
+    return periods.withColumn("_next", F.lead("period").over(by_period)).select(
+        "order_id", "period", *watched, "valid_from", F.lead("valid_from").over(by_period).alias("valid_to"),
+        c("_next").isNull().alias("is_current"), "versions")
+
+
 def field_profile(docs: DataFrame) -> DataFrame:
     """Documents per top-level field name, and how many hold JSON null."""
     c = F.col

@@ -40,6 +40,10 @@ def flatten_orders(spark, data_dir):
     return I.flatten_orders(_latest(spark, data_dir))
 
 
+def order_change_history(spark, data_dir):
+    return I.order_change_history(unwrap_pages(spark, data_dir))
+
+
 def normalize_order_labels(spark, data_dir):
     return I.normalize_order_labels(_latest(spark, data_dir))
 

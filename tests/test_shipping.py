@@ -110,3 +110,29 @@ def test_rate_drift(spark):
     assert out[2026]["drift_pct"] == pytest.approx(10.0) and out[2025]["stable"] is False
     empty = as_dicts(S.rate_stability(S.shipped_orders(flags(spark, rows[:1]))), "year")
     assert empty[2026]["n"] == 0 and empty[2026]["median"] is None and empty[2025]["stable"] is None
+
+
+def moment(year, month, day=5):
+    return dt.datetime(year, month, day, tzinfo=UTC)
+
+
+def test_promotion_reports_by_hand(spark):
+    def order(name, when, charge, bottles=12, revenue=100, channel="Web", state="CA"):
+        return name, channel, when, state, Decimal(charge), bottles, Decimal(revenue)
+
+    fl = flags(spark, [
+        order("p1", moment(2026, 7), 1, revenue=300), order("p2", moment(2026, 8), 1, revenue=200),
+        order("p3", moment(2026, 7), 1, channel="Inbound", revenue=50),
+        order("b1", moment(2025, 10), 40), order("b2", moment(2025, 11), 60),
+        order("small", moment(2026, 7), 12, bottles=2, revenue=20), order("pickup", moment(2026, 7), 0, state=""),
+    ])
+    promos = P.promo_orders(fl, START, END)
+    by_channel = {tuple(r) for r in P.promo_by_channel(promos).select("channel", "orders").collect()}
+    assert by_channel == {("Web", 2), ("Inbound", 1)}
+    total = P.forgone_shipping(P.price_with_medians(promos, P.median_rate_table(fl, START, END))).first().asDict()
+    # The only baseline cases cost 40 and 60, so each of three orders would have paid 50 and paid 1.
+    assert Decimal(147) in total.values() and Decimal(150) in total.values() and Decimal(3) in total.values()
+    by_month = fl.withColumn("month", F.date_format("paid_at", "yyyy-MM"))
+    trend = as_dicts(P.monthly_case_trend(by_month, START), "month")
+    assert {m: (r["orders"], r["wine_revenue"], r["shipping_collected"], r["bottles"]) for m, r in trend.items()} == {
+        "2025-10": (1, 100, 40, 12), "2025-11": (1, 100, 60, 12), "2026-07": (2, 350, 2, 24), "2026-08": (1, 200, 1, 12)}
