@@ -87,12 +87,12 @@ class OrderApiReader(DataSourceReader):
         opts = self.options
         transport = load_transport(opts)
         page_size = int(opts.get("page_size", 50))
-        max_pages = int(opts.get("max_pages", 400))
+        max_pages = int(opts["max_pages"]) if "max_pages" in opts else None
         max_retries = int(opts.get("max_retries", 8))
         backoff = float(opts.get("backoff_seconds", 1.0))
         cursor, page_no = "start", 0
         while True:
-            if page_no >= max_pages:
+            if max_pages is not None and page_no >= max_pages:
                 raise RuntimeError(f"page cap {max_pages} reached with cursor {cursor!r} in slice "
                                    f"{partition.slice_start}..{partition.slice_end}")
             retries = 0
@@ -128,18 +128,32 @@ class OrderApiDataSource(DataSource):
 
 
 def read_paged_orders(spark, start: dt.date, end: dt.date, transport: str, page_size: int = 50,
-                      max_pages: int = 400, **options):
+                      max_pages: int | None = None, **options):
     """Pages of the order API for paid dates in [start, end), one row per
     page, with columns shaped like the fetch log (``page_id``, ``fetch_run``,
-    ``fetched_at``, ``status_code``, ``body``) so ``unwrap_pages`` applies."""
+    ``fetched_at``, ``status_code``, ``body``) so ``unwrap_pages`` applies.
+
+    Every action on the result calls the API again; ``fetch_pages`` stores the
+    pages first.  ``max_pages`` stops a slice that does not end, with an error.
+    """
     from pyspark.sql import functions as F
 
     spark.dataSource.register(OrderApiDataSource)
     reader = (spark.read.format("order_api").option("start", start.isoformat()).option("end", end.isoformat())
-              .option("transport", transport).option("page_size", page_size).option("max_pages", max_pages))
+              .option("transport", transport).option("page_size", page_size))
+    if max_pages is not None:
+        reader = reader.option("max_pages", max_pages)
     for key, value in options.items():
         reader = reader.option(key.replace("__", "."), str(value))
     pages = reader.load()
     return pages.select(
         F.xxhash64("slice_start", "slice_end", "page_no").alias("page_id"), F.lit(0).cast("bigint").alias("fetch_run"),
         "slice_start", "slice_end", "cursor_in", "fetched_at", "status_code", "body")
+
+
+def fetch_pages(spark, start: dt.date, end: dt.date, path: str, **options):
+    """Fetch the pages once, store them at ``path`` and return the stored
+    table.  Takes the options of ``read_paged_orders``."""
+    from cuvee.sources.reports import write_result
+
+    return write_result(read_paged_orders(spark, start, end, **options), path)
