@@ -129,7 +129,9 @@ def promo_roi_report(spark: SparkSession, data_dir: str, params: PromoParams = P
         cohort, forgone, did, verdict = pr.cohort(), pr.forgone(), pr.did(), pr.verdict()
         premium = pr.premium()
         window = spark.range(1).select(F.struct(F.lit(params.start).alias("start"),
-                                                F.lit(params.end).alias("end")).alias("window"))
+                                                F.lit(params.end).alias("end"),
+                                                F.lit((params.end - params.start).days).alias("days")).alias("window"),
+                                       F.lit(params.margin).alias("gross_margin_assumed"))
         seasonality = premium.agg(F.collect_list(F.struct(*premium.columns)).alias("seasonality"))
         report = (window.crossJoin(_struct_of(cohort, "cohort")).crossJoin(_struct_of(forgone, "cost"))
                   .crossJoin(_struct_of(did, "incrementality")).crossJoin(_struct_of(verdict, "verdict"))
@@ -140,7 +142,7 @@ def promo_roi_report(spark: SparkSession, data_dir: str, params: PromoParams = P
         return write_result(report.select(
             c("cohort.shipped").alias("shipped"), c("cohort.cases").alias("cases"),
             c("cohort.promo_orders").alias("promo_orders"),
-            c("cost.forgone_total").cast("decimal(18,2)").alias("forgone_total"),
+            c("cost.forgone_total").alias("forgone_total"),
             c("incrementality.ctrl_growth").alias("growth"),
             c("incrementality.incremental_rev").alias("incremental_revenue"),
             c("verdict.profit").alias("profit"), c("verdict.net").alias("net"),
