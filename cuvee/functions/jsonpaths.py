@@ -70,8 +70,8 @@ def first_number(v: Column, paths) -> Column:
 
 
 def cents_to_dollars(amount: Column) -> Column:
-    """Integer cents to dollars, half-up to cents."""
-    return F.round(amount / F.lit(100), 2).cast("decimal(18,2)")
+    """Integer cents to dollars, half-up to cents; null beyond 16 digits."""
+    return F.round(amount / F.lit(100), 2).try_cast("decimal(18,2)")
 
 
 def integer(v: Column) -> Column:

@@ -28,17 +28,25 @@ def text(col: str | Column) -> Column:
     return F.coalesce(_c(col).cast("string"), F.lit(""))
 
 
+def readable_money(col: str | Column) -> Column:
+    """Dollar text to decimal(18,2), half-up to cents; anything else is null."""
+    # A string-to-decimal cast rounds half-up to the target scale.
+    return F.regexp_extract(_c(col), _PLAIN_DECIMAL, 1).try_cast(MONEY)
+
+
 def money(col: str | Column) -> Column:
     """Dollar text to decimal(18,2), half-up to cents; anything else is 0."""
-    number = F.regexp_extract(_c(col), _PLAIN_DECIMAL, 1)
-    # A string-to-decimal cast rounds half-up to the target scale.
-    return F.coalesce(number.try_cast(MONEY), F.lit(0).cast(MONEY))
+    return F.coalesce(readable_money(col), F.lit(0).cast(MONEY))
+
+
+def readable_integer(col: str | Column) -> Column:
+    """Integer text to bigint; anything else is null."""
+    return F.regexp_extract(_c(col), _PLAIN_INTEGER, 1).try_cast("bigint")
 
 
 def integer(col: str | Column) -> Column:
     """Integer text to bigint; anything else is 0."""
-    number = F.regexp_extract(_c(col), _PLAIN_INTEGER, 1)
-    return F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(readable_integer(col), F.lit(0).cast("bigint"))
 
 
 def instant(col: str | Column) -> Column:

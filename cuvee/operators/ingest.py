@@ -8,7 +8,7 @@ Variant; every field lookup is a JVM expression, so no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.functions import jsonpaths as J
@@ -20,19 +20,22 @@ OK = 200
 TEXT_LIKE_OBJECT = r'[\[,]\s*"\s*(\{|\\u007[bB])'
 
 
-def unwrap_pages(pages: DataFrame) -> DataFrame:
-    """One row per order document in successful replies, with its page,
-    run, fetch time and 0-based position in the page's list.
+def keep_repeated_keys(df: DataFrame) -> None:
+    """JSON that repeats a key counts with the key's last value instead of
+    being lost."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def order_list():
+    """A reply's list of orders as JSON texts; null where it has none.
 
     The list is ``orders`` when that is a non-empty array, else the first
     array-valued top-level field in the body's own text order.  Elements are
     taken as JSON text straight from the body (``from_json`` into
     ``array<string>``), which avoids re-serialising parsed values.  Only where
-    a text in a list could pass for a document are the elements' JSON types
-    looked at.
+    a text in a list could pass for a document are the elements written out
+    again, which puts texts in quotes.
     """
-    c = F.col
-    ok = pages.filter(c("status_code") == OK)
     orders = F.from_json("body", "orders array<string>")["orders"]
     # The fallback needs the body's key order; CASE evaluates it only for
     # pages whose 'orders' list is missing or empty.
@@ -41,12 +44,24 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     first_array = F.get(F.filter(F.json_object_keys("body"), lambda k: J.is_array(F.try_element_at(values, k))), 0)
     fallback = F.try_element_at(values, first_array)
     in_orders = F.coalesce(F.size(orders), F.lit(0)) > 0
-    documents = F.transform(J.elements(F.when(in_orders, J.get(top, "orders")).otherwise(fallback)),
-                            lambda v: F.when(J.is_object(v), F.to_json(v)))
-    listed = (F.when(c("body").rlike(TEXT_LIKE_OBJECT), documents).when(in_orders, orders)
-              .otherwise(F.from_json(F.to_json(fallback), "array<string>")))
-    docs = ok.select("page_id", "fetch_run", "fetched_at", F.posexplode(listed).alias("position", "doc"))
-    return (docs.filter(F.ltrim(c("doc")).startswith("{"))
+    written = F.transform(J.elements(F.when(in_orders, J.get(top, "orders")).otherwise(fallback)), lambda v: F.to_json(v))
+    return (F.when(F.col("body").rlike(TEXT_LIKE_OBJECT), written).when(in_orders, orders)
+            .otherwise(F.from_json(F.to_json(fallback), "array<string>")))
+
+
+def is_document(element) -> Column:
+    """Whether an element of an order list is a JSON object."""
+    return F.coalesce(F.ltrim(element).startswith("{"), F.lit(False))
+
+
+def unwrap_pages(pages: DataFrame) -> DataFrame:
+    """One row per order document in successful replies, with its page,
+    run, fetch time and 0-based position in the page's list."""
+    c = F.col
+    keep_repeated_keys(pages)
+    docs = pages.filter(c("status_code") == OK).select(
+        "page_id", "fetch_run", "fetched_at", F.posexplode(order_list()).alias("position", "doc"))
+    return (docs.filter(is_document(c("doc")))
             .select("page_id", c("position").cast("int").alias("position"), "fetch_run", "fetched_at",
                     F.get_json_object("doc", "$.id").alias("order_id"), "doc"))
 
@@ -113,9 +128,8 @@ def _code_text(codes):
 
 
 def _parsed(latest: DataFrame, *columns: str) -> DataFrame:
-    """Order documents as Variant.  A document that repeats a key counts with
-    the key's last value instead of being lost."""
-    latest.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Order documents as Variant."""
+    keep_repeated_keys(latest)
     return latest.select("order_id", *columns, F.try_parse_json("doc").alias("_v"))
 
 

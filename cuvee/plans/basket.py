@@ -151,16 +151,21 @@ def basket_report(spark: SparkSession, data_dir: str, params: BasketParams = Bas
         checked = row.select("lines").collect()
         if not checked or checked[0]["lines"] == 0:
             raise ValueError("no paid lines in the basket window")
-        report = row.select(
-            F.struct("window_start", "window_end").alias("window"),
+        instants = [F.lit(f"{local_midnight(day, params.utc_offset).astimezone(dt.timezone.utc):%Y-%m-%d %H:%M:%S}+00:00")
+                    for day in (params.start, params.end)]
+        # Without magnums there is nothing to report on: the document is empty.
+        report = row.filter("featured_label is not null").select(
+            F.struct(instants[0].alias("start"), instants[1].alias("end")).alias("window"),
             F.struct(F.col("featured_label").alias("label"), F.col("featured_skus").alias("skus"),
                      F.col("featured_units").alias("units"), F.col("featured_revenue").alias("revenue"),
                      F.col("featured_orders").alias("orders")).alias("featured"),
             F.struct(F.col("attach_revenue").alias("revenue"), F.col("attach_bottles").alias("bottles"),
                      "orders_with_attach", "total_wine_in_orders").alias("attach"),
-            F.col("pct_3plus_featured").alias("depth_pct_3plus"),
-            F.col("pct_3plus_any").alias("depth_pct_3plus_any"),
-            F.transform("_audit", lambda s: s.dropFields("_order")).alias("all_magnums"))
+            F.create_map(F.lit("featured magnums"), "pct_3plus_featured", F.lit("any magnum"), "pct_3plus_any")
+            .alias("depth_pct_3plus"),
+            F.transform("_audit", lambda s: F.struct(
+                s.sku.alias("sku"), s.product_title.alias("productTitle"), s.units.alias("units"),
+                s.revenue.alias("revenue"), s.orders.alias("orders"))).alias("all_magnums"))
         write_json_report(report, report_path or output_dir(spark, "basket_report", data_dir))
         return write_result(row.select(
             "window_start", "window_end", "featured_label", "featured_skus",
@@ -171,3 +176,20 @@ def basket_report(spark: SparkSession, data_dir: str, params: BasketParams = Bas
         if row is not None:
             row.unpersist()
         b.window.unpersist()
+
+
+REPORT_DOCUMENT = (
+    "window struct<start:string,end:string>, "
+    "featured struct<label:string,skus:array<string>,units:bigint,revenue:double,orders:bigint>, "
+    "attach struct<revenue:double,bottles:bigint,orders_with_attach:bigint,total_wine_in_orders:double>, "
+    "depth_pct_3plus map<string,double>, "
+    "all_magnums array<struct<sku:string,productTitle:string,units:bigint,revenue:double,orders:bigint>>")
+
+
+def basket_report_document(spark: SparkSession, data_dir: str, params: BasketParams = BasketParams(),
+                           report_path: str | None = None) -> DataFrame:
+    """Write the basket report and return its document read back, one column
+    per top-level field."""
+    report_path = report_path or output_dir(spark, "basket_report", data_dir)
+    basket_report(spark, data_dir, params, report_path)
+    return spark.read.schema(REPORT_DOCUMENT).json(report_path)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cuvee.functions.localtime import local_midnight
 from cuvee.operators import campaign as K
 from cuvee.operators import goals as G
+from cuvee.operators import restatements as R
 from cuvee.operators.common import spine
+from cuvee.operators.ingest import unwrap_pages
 from cuvee.operators.model import distinct_lines, distinct_orders, paid_near
 from cuvee.session import output_dir
 from cuvee.sources.audience import read_audience_map
@@ -177,6 +179,31 @@ def campaign_snapshot(spark: SparkSession, data_dir: str, params: CampaignParams
         c.uncache()
 
 
+SNAPSHOT_DOCUMENT = (
+    "audiences map<string,struct<txn:bigint,rev:bigint,aov:double,cvr:double,recip:bigint>>, "
+    "sku map<string,struct<units:bigint,rev:bigint>>, channel map<string,struct<txn:bigint,rev:bigint>>, "
+    "daily map<string,struct<rev:bigint,txn:bigint>>, totals struct<txn:bigint,rev:bigint,aov:double,cvr:double>, "
+    "window struct<start:string,end:string>, generated_at string")
+
+
+def campaign_snapshot_document(spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams(),
+                               sink: str | None = None) -> DataFrame:
+    """Publish the campaign snapshot and return the document as viewers read
+    it, one column per top-level field."""
+    sink = sink or output_dir(spark, "campaign_snapshot", data_dir)
+    campaign_snapshot(spark, data_dir, params, sink)
+    return spark.read.schema(SNAPSHOT_DOCUMENT).json(sink)
+
+
+def campaign_restatements(spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams()) -> DataFrame:
+    """Each campaign day's sales as known after every fetch run."""
+    pages = read_table(spark, data_dir, "api_pages")
+    return R.campaign_restatements(
+        unwrap_pages(pages), pages.select("fetch_run").distinct(), K.bundle_skus(read_table(spark, data_dir, "campaign_goals")),
+        K.day_spine(spark, params.start, params.end), local_midnight(params.start, params.utc_offset),
+        local_midnight(params.end, params.utc_offset), params.utc_offset)
+
+
 def campaign_scorecard(spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams(),
                        report_path: str | None = None, result_path: str | None = None) -> DataFrame:
     """Whole scorecard job: the snapshot first, then goal attainment, the

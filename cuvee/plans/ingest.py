@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import json
+import itertools
 import logging
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.operators import ingest as I
+from cuvee.operators import landing as L
+from cuvee.operators import quarantine as Q
 from cuvee.schemas import ORDER_CSV_HEADER
-from cuvee.session import output_dir
+from cuvee.session import output_dir, work_dir
 from cuvee.sources.exports import read_export_text, write_order_tables
-from cuvee.sources.reports import write_json_report
-from cuvee.sources.tables import read_table
+from cuvee.sources.reports import write_json_report, write_result
+from cuvee.sources.tables import read_order_exports, read_table
 
 log = logging.getLogger(__name__)
 
@@ -98,3 +99,39 @@ def ingest_order_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     if row is not None and row["warn"]:
         log.warning("no order has shipping above 0; shipping field probing probably failed")
     return written
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everything in the fetched replies that ingest leaves out or reads as 0
+    or null, written as a table together with the text concerned."""
+    out_dir = out_dir or output_dir(spark, "ingest_quarantine", data_dir)
+    return write_result(Q.ingest_quarantine(pages(spark, data_dir)), out_dir).drop("text")
+
+
+def export_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every value of the flat exports that typing reads as 0 or null, written
+    as a table, with a report of their number per source and column."""
+    out_dir = out_dir or output_dir(spark, "export_quarantine", data_dir)
+    rejected = write_result(Q.export_quarantine(*read_order_exports(spark, data_dir)), f"{out_dir}/values")
+    write_json_report(rejected.groupBy("source", "column_name").agg(F.count(F.lit(1)).alias("rejected")),
+                      f"{out_dir}/report")
+    return rejected
+
+
+def land_order_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow each slice's cursors through the fetch log and store the pages
+    reached, so that later jobs need no further calls.  Slices that stop at an
+    unanswered cursor are written to a report."""
+    out_dir, work = out_dir or output_dir(spark, "landed_pages", data_dir), work_dir(spark, "cursor_walk")
+    steps = itertools.count()
+
+    def store(table: DataFrame) -> DataFrame:
+        return write_result(table, f"{work}/{next(steps)}")
+
+    fetched = pages(spark, data_dir)
+    answers = store(L.replies(fetched))
+    reached = L.walk_cursors(answers, store)
+    broken = write_result(L.broken_walks(answers, reached), f"{out_dir}/broken_slices")
+    if not broken.isEmpty():
+        log.warning("some slices stop at a cursor without a successful reply; see %s/broken_slices", out_dir)
+    return write_result(L.landed_pages(fetched, answers, reached), f"{out_dir}/pages")

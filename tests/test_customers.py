@@ -94,3 +94,27 @@ def test_default_jobs_replace_their_output(spark):
     assert places[0] != places[1]
     third = campaign.campaign_snapshot(spark, folder)
     assert third.inputFiles()[0].rsplit("/", 1)[0] in places
+
+
+def test_propensity_ranks_customers_and_ignores_the_future(spark, scratch):
+    folder, cutoff = data_dir("sf0.1"), dt.datetime(2026, 7, 3)
+    scored = customers.reorder_propensity(spark, folder, out_dir=f"{scratch}/all").collect()
+    paid = [r for r in facts(spark, folder).select("customer_id", "paid_at").collect() if r.paid_at and r.customer_id]
+    before = Counter(r.customer_id for r in paid if r.paid_at < cutoff)
+    assert {r.customer_id: r.orders_before for r in scored} == before and all(0 <= r.score <= 1 for r in scored)
+    again = {r.customer_id for r in paid if cutoff <= r.paid_at < cutoff + dt.timedelta(days=90)}
+
+    def ranked_right(value):
+        wins = [(value(a) > value(b)) + (value(a) == value(b)) / 2
+                for a in scored[::3] if a.customer_id in again for b in scored[::3] if b.customer_id not in again]
+        return sum(wins) / len(wins)
+    assert ranked_right(lambda r: r.score) >= ranked_right(lambda r: r.orders_before) - 0.02
+
+
+def test_propensity_without_anything_to_learn(spark, scratch):
+    orders = order_rows(spark, [{"order_id": k, "customer_id": "c", "payment_status": "Paid", "paid_at": f"2026-0{k}-01T00:00:00Z"}
+                                for k in "1278"])
+    orders.write.parquet(f"{scratch}/shop_orders.parquet")
+    assert [tuple(r) for r in customers.reorder_propensity(spark, scratch, out_dir=f"{scratch}/out").collect()] == [("c", 3, 0.75)]
+    orders.limit(0).write.mode("overwrite").parquet(f"{scratch}/shop_orders.parquet")
+    assert customers.reorder_propensity(spark, scratch, out_dir=f"{scratch}/none").collect() == []

@@ -60,3 +60,27 @@ def test_basket_and_send_time_reports(spark, sf001, scratch):
     assert set(segs) == set(best)
     assert all(segs[s]["window_start"] == best[s]["window_start"] for s in best)
     assert len(read_report(f"{scratch}/s")["legal_reach_by_hour"]) == 15
+
+
+def test_basket_document_holds_the_report(spark, sf0001, scratch):
+    doc = basket.basket_report_document(spark, sf0001, report_path=f"{scratch}/report").collect()[0]
+    row = basket.basket_report(spark, sf0001, report_path=f"{scratch}/again", result_path=f"{scratch}/row").collect()[0]
+    assert tuple(doc.window) == ("2026-08-14 07:00:00+00:00", "2026-09-01 07:00:00+00:00")
+    assert tuple(doc.featured) == (row.featured_label, row.featured_skus, row.featured_units,
+                                   float(row.featured_revenue), row.featured_orders)
+    assert doc.attach.total_wine_in_orders == float(row.total_wine_in_orders)
+    assert doc.depth_pct_3plus == {"featured magnums": row.pct_3plus_featured, "any magnum": row.pct_3plus_any}
+    audit = [(r.sku, r.product_title, r.units, float(r.revenue), r.orders) for r in basket.magnum_audit(spark, sf0001).collect()]
+    assert [tuple(m) for m in doc.all_magnums] == sorted(audit, key=lambda m: (-m[2], m[0].encode(), m[1].encode()))
+
+
+def test_snapshot_document_holds_the_snapshot(spark, sf0001, scratch):
+    doc = campaign.campaign_snapshot_document(spark, sf0001, sink=f"{scratch}/snapshot").collect()[0].asDict(recursive=True)
+    rows = campaign.campaign_snapshot(spark, sf0001, dry_run=True, result_path=f"{scratch}/rows").collect()
+    assert doc["window"] == {"start": "2026-07-14", "end": "2026-07-25"}
+    for section in ("audiences", "sku", "channel", "daily"):
+        expected = {r.key: r for r in rows if r.section == section}
+        assert doc[section].keys() == expected.keys()
+        assert all(value == expected[key][name] for key, cell in doc[section].items() for name, value in cell.items())
+    totals = next(r for r in rows if r.section == "totals")
+    assert doc["totals"] == {name: totals[name] for name in ("txn", "rev", "aov", "cvr")}
