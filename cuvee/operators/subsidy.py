@@ -56,7 +56,7 @@ def modal_rate_card(shipped: DataFrame, full_freight_min: float = FULL_FREIGHT_M
     out = parts[0].select(*cols)
     for p in parts[1:]:
         out = out.unionByName(p.select(*cols))
-    return out
+    return out.filter("n > 0")  # without orders the overall tier has no rate
 
 
 def rate_card_matrix(card: DataFrame) -> DataFrame:

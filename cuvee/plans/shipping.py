@@ -227,7 +227,8 @@ def subsidy_report(spark: SparkSession, data_dir: str, params: SubsidyParams = S
     try:
         if not card.filter(F.col("tier") == "overall").take(1):
             raise ValueError("no full-freight orders to learn the rate card from")
-        return _subsidy_report(spark, sub, card, params, report_path, result_path)
+        return _subsidy_report(spark, sub, card, params, report_path or output_dir(spark, "subsidy_report", data_dir),
+                               result_path or output_dir(spark, "subsidy_summary", data_dir))
     finally:
         card.unpersist()
         fl.unpersist()
@@ -254,8 +255,8 @@ def _subsidy_report(spark, sub, card, params, report_path, result_path) -> DataF
               .crossJoin(yoy.filter(F.col("metric") == "subsidy").select(
                   "incremental_subsidy", "subsidy_multiple")))
     try:
-        write_json_report(report, report_path or output_dir(spark, "subsidy_report", data_dir))
-        return write_result(summary, result_path or output_dir(spark, "subsidy_summary", data_dir))
+        write_json_report(report, report_path)
+        return write_result(summary, result_path)
     finally:
         summary.unpersist()
         banded.unpersist()
