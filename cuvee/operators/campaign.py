@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.functions import localtime as LT
 from cuvee.functions.numeric import decimal_ratio, whole_dollars
 from cuvee.functions.parsing import MONEY
 from cuvee.operators.common import broadcast_if_small, join_hot_key

@@ -7,8 +7,7 @@ from itertools import combinations
 import pytest
 
 from cuvee.functions.localtime import local_midnight
-from cuvee.operators import ingest as I
-from cuvee.operators.model import distinct_lines, paid_in_window, distinct_orders, paid_near, with_line_classes
+from cuvee.operators.model import paid_in_window, distinct_orders, paid_near, with_line_classes
 from cuvee.plans import campaign, customers, ingest
 from cuvee.plans.model import facts, lines
 from tests.conftest import data_dir

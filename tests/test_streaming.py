@@ -2,9 +2,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from cuvee.operators import ingest as I
 from cuvee.streaming import history as H
 from cuvee.streaming import snapshots as SN
