@@ -1,7 +1,6 @@
 """Document operators against plain Python over small made-up tables."""
 
 import hashlib
-import math
 import re
 from collections import Counter, defaultdict
 
