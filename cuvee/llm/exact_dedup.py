@@ -39,7 +39,7 @@ def _merge(table_bytes: int, settle: bool):
     def merge(batches):
         serial = count(TaskContext.get().partitionId() << 40)
         table: dict[bytes, list] = {}
-        held, overflowed = 0, False
+        held, entries, overflowed = 0, 0, False
 
         def emitted():
             out = {name: [] for name in FIELDS}
@@ -62,14 +62,21 @@ def _merge(table_bytes: int, settle: bool):
             rows = batch.column("row").to_pylist() if "row" in batch.schema.names else [None] * len(ids)
             copies = batch.column("copies").to_pylist() if "copies" in batch.schema.names else [1] * len(ids)
             for row, doc_id, n, text in zip(rows, ids, copies, texts):
-                cost = 60 + (0 if text in table else len(text) + 200)
-                if table and held + cost > table_bytes:
+                # Equal texts have to meet however large they are, so only a new
+                # text finds the table full.  The first pass may part them, as
+                # they meet later, when their entries alone would fill it.
+                if text in table:
+                    full = not settle and 60 * entries > table_bytes
+                else:
+                    full = table and held + 60 * entries + len(text) + 260 > table_bytes
+                if full:
                     overflowed = True
                     yield from emitted()
-                    table, held = {}, 0
-                    cost = 260 + len(text)
+                    table, held, entries = {}, 0, 0
+                if text not in table:
+                    held += len(text) + 200
                 table.setdefault(text, []).append((next(serial) if row is None else row, doc_id, n))
-                held += cost
+                entries += 1
         yield from emitted()
 
     return merge

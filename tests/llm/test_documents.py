@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from cuvee.llm import exact_dedup, packing, quality_rules, simhash, substring_dedup
+from cuvee.llm import exact_dedup, packing, quality_rules, simhash, substring_dedup, tables
 from cuvee.llm.queries import n_words
 from tests.llm.samples import SCHEMA, documents, frame
 
@@ -46,6 +46,22 @@ def test_exact_copies_match_grouping_by_text(docs, rows, table_bytes):
     assert len(kept) == len(groups) and all(r.doc_id == r.keep_id for r in kept)
 
 
+def test_equal_texts_larger_than_a_table_meet(spark, monkeypatch):
+    written = []
+
+    def stored(df, name):
+        written.append(name)
+        assert len(written) < 12, "buckets are dealt again without end"
+        return tables.stored(df, name)
+
+    monkeypatch.setattr(exact_dedup, "stored", stored)
+    texts = ["a" * 5000, "b" * 5000, "a" * 5000, "c", "b" * 5000, "a" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    out = exact_dedup.exact_copies(docs, table_bytes=4000).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in out) == [
+        (0, 5, 3, False), (1, 4, 2, False), (2, 5, 3, False), (3, 3, 1, True), (4, 4, 2, True), (5, 5, 3, True)]
+
+
 def plain_fingerprint(text):
     w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))] if w else []
