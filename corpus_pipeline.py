@@ -9,9 +9,8 @@ Each stage takes all that the one before it kept:
 4. substring dedup cuts passages that an earlier document already has;
 5. packing lays the documents into sequences of fixed length.
 
-All stages but the last return the columns of their input.  Of rows that share
-doc_id and text one stays; rows that share only the doc_id stay or go together.
-Rows without doc_id are not dropped as copies of others.
+All stages but the last return the columns of their input.  Rows are judged one
+by one, whether or not they have a doc_id or share it with others.
 """
 
 from __future__ import annotations
@@ -28,44 +27,76 @@ from cuvee.llm.substring_dedup import remove_repeats
 from cuvee.llm.tables import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ROW.  They are stored, as
+    rows read anew may come in another order."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered documents for an operator, with the number as doc_id."""
+    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, best) -> DataFrame:
+    """Of each group the row that ``best`` picks, and all rows without group.
+    ``groups`` has ROW and ``group``."""
+    groups = stored(groups.join(rows.select(ROW, "doc_id"), ROW), "corpus-groups")
+    kept = groups.groupBy("group").agg(best.getField(ROW).alias(ROW))
+    return _without(rows, groups.join(kept, ROW, "left_anti"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, quality_verdicts(docs).filter("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, quality_verdicts(_by_row(rows)).filter("not kept").withColumnRenamed("doc_id", ROW))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    copies = stored(exact_copies(docs).select("doc_id", "keep_id", "kept").filter("not kept"), "corpus-copies")
-    repeated = copies.filter("doc_id = keep_id").select("doc_id").distinct()
-    if repeated.isEmpty():
-        return _without(docs, copies)
-    once = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    # Another text of a repeated doc_id may still be a copy of a larger one.
-    return _without(_without(docs, repeated).unionByName(once), copies.filter("doc_id <> keep_id"))
+    """Keeps the largest doc_id of each text; a missing one ranks lowest."""
+    rows = _numbered(docs)
+    groups = exact_copies(_by_row(rows)).filter("group_size > 1")
+    return _one_of_each(rows, groups.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")),
+                        F.max(F.struct("doc_id", ROW)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _without(docs, simhash_groups(docs).filter("doc_id <> component_id"))
+    """Keeps the smallest doc_id of each group; a missing one ranks last."""
+    rows = _numbered(docs)
+    groups = simhash_groups(_by_row(rows))
+    return _one_of_each(rows, groups.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")),
+                        F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", ROW)))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts repeated passages and drops documents of which nothing is left."""
-    left = remove_repeats(docs).filter("n_removed < n_words or n_words = 0")
-    column = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    """Cuts repeated passages and drops documents of which nothing is left.
+
+    Documents without doc_id come after the others, in the order of a hash of
+    their text, so that they count as different documents."""
+    missing = F.col("doc_id").isNull()
+    late = F.lit(2**63 - 2) - F.shiftrightunsigned(F.xxhash64("text"), 8)
+    ordered = docs.withColumns({"doc_id": F.coalesce(F.col("doc_id").cast("bigint"), late), "_missing": missing})
+    left = remove_repeats(ordered).filter("n_removed < n_words or n_words = 0")
+    column = {"doc_id": F.when(~F.col("other._missing"), F.col("doc_id")), "text": F.col("text"),
+              "n_chars": F.length("text").cast("bigint")}
     return left.select(*[column.get(c, F.col("other").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The words of every sequence, piece by piece."""
-    cluster = F.xxhash64("text").cast("string").alias("cluster")
-    places = packing.pack(docs.select("doc_id", n_words().alias("n_words"), "source", cluster))
+    rows = _numbered(docs.select("doc_id", "text", "source"))
+    places = packing.pack(_by_row(rows).select("doc_id", n_words().alias("n_words"), "source",
+                                               F.xxhash64("text").alias("cluster"))).withColumnRenamed("doc_id", ROW)
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     piece = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.greatest(F.col("n_words"), F.lit(1)).cast("int")), " ")
-    same = F.col("docs.doc_id").eqNullSafe(F.col("places.doc_id")) & (F.col("docs.cluster") == F.col("places.cluster"))
-    return places.alias("places").join(docs.select("doc_id", "text", cluster).alias("docs"), same).select(
-        "sequence_id", "offset", "places.doc_id", "first_word", "n_words", F.coalesce(piece, F.lit("")).alias("text"))
+    return places.join(rows.select(ROW, "doc_id", "text"), ROW).select(
+        "sequence_id", "offset", "doc_id", "first_word", "n_words", F.coalesce(piece, F.lit("")).alias("text"))
 
 
 STAGES = [

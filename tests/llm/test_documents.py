@@ -1,6 +1,7 @@
 """Document operators against plain Python over small made-up tables."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -183,6 +184,32 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, rows):
     assert {d: p[:9000] for d, p in pieces.items()} == {d: words(t)[:9000] for d, t in left.items()}
 
 
+def test_pipeline_judges_rows_that_lack_or_share_a_doc_id(spark):
+    rnd = random.Random(8)
+
+    def prose(k):
+        return " ".join("".join(rnd.choices("abcdefgh", k=rnd.randint(3, 8))) for _ in range(k))
+
+    clean, copied, near, shared, passage = prose(90), prose(90), prose(900), prose(90), prose(40)
+    holders = [prose(80) + " " + passage, prose(80) + " " + passage]
+    # One word of 900 changes the fingerprint by two bits at most.
+    changed = next(t for i in range(200) if (t := near + f" x{i}") and (simhash.fingerprint(t.encode(), 3)
+                   ^ simhash.fingerprint(near.encode(), 3)).bit_count() <= 2)
+    rows = [(None, clean), (None, "too short"), (None, copied), (None, copied), (None, copied), (None, near),
+            (None, changed), (7, shared), (7, "too short as well"), *((None, t) for t in holders)]
+    table = spark.createDataFrame([(d, t, "en", f"s{i}", len(t), "x", 0.5) for i, (d, t) in enumerate(rows)], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, "").cache()
+    left = [(r.doc_id, r.text) for r in table.collect()]
+    whole = [t for d, t in left if d is None and t in (clean, copied, near, changed)]
+    assert len(left) == 6 and (7, shared) in left
+    assert len(whole) == 3 and {clean, copied} < set(whole)
+    assert sum(passage in t for _, t in left) == 1
+    # Packing alone gives each of several equal rows its place once.
+    equal = spark.createDataFrame([(None, copied, "en", None, 0, "x", 0.5)] * 4, SCHEMA)
+    assert corpus_pipeline.pack_sequences(spark, equal, "").count() == 4
+
+
 @pytest.mark.parametrize("case", ["empty", "null"])
 def test_odd_tables(spark, case):
     table = spark.createDataFrame([] if case == "empty" else [(None,) * 7] * 3 + [(5, None, None, None, None, None, None)], SCHEMA)
