@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 MISS = 1e-3
 
+GNU = (("GPL", "General", "1"), ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
+       ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3"))
+CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"))
+
+
+def _full(version: str) -> str:
+    return version if "." in version else version + ".0"
+
+
 # Notices as they commonly stand in documents: name and wording.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -26,13 +35,23 @@ NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License "
                    "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "either version 3 of the License, or (at your option) any later version"),
+    *((f"{name}-{_full(v)}", f"This work is licensed under the GNU {kind} Public License, version {number}.")
+      for name, kind, v in GNU for number in sorted({v, _full(v)})),
+    *((f"{name}-{_full(v)}-or-later", f"under the terms of the GNU {kind} Public License as published by the Free "
+       f"Software Foundation, either version {v} of the License, or (at your option) any later version")
+      for name, kind, v in GNU),
+    *((f"{name}-or-later", f"either version {v} of the License, or (at your option) any later version")
+      for name, v in (("GPL-1.0", "1"), ("GPL-2.0", "2"), ("LGPL-2.1", "2.1"), ("GPL-3.0", "3"))),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *((f"CC-{name}-{v[:3]}", f"This work is licensed under a Creative Commons {kind} {v} License")
+      for name, kind in CREATIVE_COMMONS for v in ("3.0 Unported", "4.0 International")),
+    *((f"CC-{name}-{v}", f"Licensed under CC {name} {v}.") for name, _ in CREATIVE_COMMONS for v in ("3.0", "4.0")),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication"),
 )
 
 
@@ -60,7 +79,9 @@ def license_matches(docs: DataFrame, notices=NOTICES, min_share: float = 0.8) ->
     the first window holding it begins.
 
     A notice matches when one window holds at least ``min_share`` of its
-    five-word shingles, case and punctuation aside.  Null, empty and short
+    five-word shingles, case and punctuation aside, unless another notice
+    explains them and more: versions of a licence share most of their words.
+    Null, empty and short
     texts match nothing.  Repeated rows give one result.  Notices of fewer
     than five words are refused.
     """
@@ -96,9 +117,15 @@ def license_matches(docs: DataFrame, notices=NOTICES, min_share: float = 0.8) ->
     keyed = windows.select("*", F.explode(F.array_distinct(_bands(c("held"), bands))).alias("band"))
     by_band = known.select("notice", "license", "length", "wanted", F.explode(_bands(c("wanted"), bands)).alias("band"))
     share = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
-    return (keyed.join(F.broadcast(by_band), ["length", "band"]).withColumn("share", share)
-            .filter(c("share") >= min_share).groupBy("doc_id", "license")
-            .agg(F.max("share").alias("share"), (F.min("at") - 1).alias("first_word")))
+    best = (keyed.join(F.broadcast(by_band), ["length", "band"]).withColumn("share", share)
+            .filter(c("share") >= min_share).withColumn("found", F.array_intersect("held", "wanted"))
+            .groupBy("doc_id", "notice", "license")
+            .agg(F.max("share").alias("share"), F.max_by("found", "share").alias("found"), F.min("at").alias("at")))
+    matches = best.groupBy("doc_id").agg(F.collect_list(F.struct("license", "share", "found", "at")).alias("matches"))
+    own = F.filter("matches", lambda m: ~F.exists("matches", lambda other: (
+        F.size(other["found"]) > F.size(m["found"])) & (F.size(F.array_except(m["found"], other["found"])) == 0)))
+    return (matches.select("doc_id", F.explode(own).alias("m")).groupBy("doc_id", c("m.license").alias("license"))
+            .agg(F.max("m.share").alias("share"), (F.min("m.at") - 1).alias("first_word")))
 
 
 def _any(conditions):

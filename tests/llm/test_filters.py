@@ -40,6 +40,20 @@ def test_a_licence_needs_most_of_its_shingles(spark):
     assert [(r.doc_id, r.license) for r in found.collect()] == [(1, "MIT")]
 
 
+def test_the_version_and_kind_of_a_licence_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU General Public License, version "
+    later = "of the License, or (at your option) any later version"
+    cases = [
+        (gnu + "2", {"GPL-2.0"}), (gnu + "3.", {"GPL-3.0"}), (f"{gnu}2. {gnu}3.", {"GPL-2.0", "GPL-3.0"}),
+        (f"either version 2 {later}", {"GPL-2.0-or-later"}),
+        ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+         f"either version 3 {later}", {"AGPL-3.0-or-later"}),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License", {"MPL-2.0"}),
+    ]
+    found = licenses.license_matches(spark.createDataFrame([doc(i, t) for i, (t, _) in enumerate(cases)], SCHEMA)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (_, names) in enumerate(cases) for name in names}
+
+
 def test_trees_descend_like_single_rows_and_learn():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(3000, 4))
