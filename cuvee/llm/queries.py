@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import (exact_dedup, licenses, packing, quality_model, quality_rules, sentencepiece_lattice, simhash,
-                       substring_dedup, toxicity, url_rules)
+from cuvee.llm import (collocations, exact_dedup, licenses, merkle, packing, parity_join, quality_model, quality_rules,
+                       sentencepiece_lattice, simhash, substring_dedup, toxicity, url_rules)
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Hosts and paths whose verdict is settled.
@@ -91,3 +91,18 @@ def tokenize(spark: SparkSession, data_dir: str, model_file: str | None = None)
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = sentencepiece_lattice.encode(_table(spark, data_dir, "documents"), model_file)
     return sentencepiece_lattice.decode(encoded, model_file)
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf and proof in the manifest of the corpus."""
+    return merkle.merkle_manifest(_table(spark, data_dir, "documents"))
+
+
+def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents that share most of their shingles."""
+    return parity_join.jaccard_groups(_table(spark, data_dir, "documents"))

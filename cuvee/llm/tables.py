@@ -39,6 +39,23 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+def bit_table(hashes: DataFrame, bits: int = 25) -> np.ndarray:
+    """A table of 2^bits bits in 64-bit words, set where a value of the column
+    ``hash`` falls.  It has this size whatever the number of values; in a fuller
+    table ``in_bit_table`` only holds for more values that are not there."""
+    slot = F.shiftrightunsigned("hash", 64 - bits)
+    found = hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    table = np.zeros(1 << bits - 6, np.uint64)
+    table[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return table
+
+
+def in_bit_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes >> np.uint64(64 - 6 - (len(table).bit_length() - 1))
+    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Connected components of undirected edges (a, b) of longs: one row
     (node, component) per node, component being its smallest member.
