@@ -69,10 +69,13 @@ def assign_audience(lines: DataFrame, assignments: DataFrame, members: DataFrame
     member_ids = members.select("customer_id").distinct().withColumn("_member", F.lit(True))
     mapped = assignments.select("customer_id", F.col("audience").alias("_mapped"))
     return (customers.join(mapped, "customer_id", "left").join(member_ids, "customer_id", "left")
-            .select("customer_id",
-                    F.when(F.coalesce(F.col("_mapped"), F.lit("")) != "", F.col("_mapped"))
-                    .when(F.col("_member"), F.lit(member_default))
-                    .otherwise(F.lit(other_default)).alias("audience")))
+            .select("customer_id", audience_or_default(member_default, other_default).alias("audience")))
+
+
+def audience_or_default(member_default: str = "3", other_default: str = "7"):
+    """A customer's audience from its ``_mapped`` one and ``_member``."""
+    return (F.when(F.coalesce(F.col("_mapped"), F.lit("")) != "", F.col("_mapped"))
+            .when(F.col("_member"), F.lit(member_default)).otherwise(F.lit(other_default)))
 
 
 def _measures():
@@ -209,23 +212,35 @@ def snapshot_rows_one_pass(lines: DataFrame, audiences: DataFrame, sizes: DataFr
     those of the per-section operators.
     """
     c = F.col
-    spark = lines.sparkSession
     tagged = join_hot_key(lines, audiences, "customer_id", GUEST)
-    owned_line = c("channel").isin(*owned)
-    cell = lambda section, key: F.struct(F.lit(section).alias("section"), key.alias("key"))
-    tags = F.array(
-        F.when(owned_line, cell("audiences", c("audience"))),
-        F.when(c("channel") == POS, cell("audiences", F.lit(POS))),
-        cell("sku", c("sku")),
-        F.when(c("channel").isin(*channels), cell("channel", c("channel"))),
-        cell("daily", F.date_format(c("local_day"), "yyyy-MM-dd")),
-        cell("totals", F.lit("")),
-        F.when(owned_line, cell("owned", F.lit(""))))
-    cells = tagged.select(F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_c"),
-                          "order_id", "quantity", "revenue").select("_c.*", "order_id", "quantity", "revenue")
+    tags = line_cells(c("channel"), c("audience"), c("sku"), c("local_day"), owned, channels)
+    cells = tagged.select(F.explode(tags).alias("_c"), "order_id", "quantity", "revenue").select("_c.*", "order_id", "quantity", "revenue")
     agg = cells.groupBy("section", "key").agg(
         F.count_distinct("order_id").alias("_txn"), F.sum("revenue").alias("_rev"),
         F.sum("quantity").alias("_units"))
+    return rows_from_cells(agg, sizes, skus, days, recipients, channels)
+
+
+def line_cells(channel, audience, sku, local_day, owned=OWNED, channels=REPORTED_CHANNELS):
+    """The (section, key) cells that a campaign line counts in."""
+    owned_line = channel.isin(*owned)
+    cell = lambda section, key: F.struct(F.lit(section).alias("section"), key.alias("key"))
+    return F.array_compact(F.array(
+        F.when(owned_line, cell("audiences", audience)),
+        F.when(channel == POS, cell("audiences", F.lit(POS))),
+        cell("sku", sku),
+        F.when(channel.isin(*channels), cell("channel", channel)),
+        cell("daily", F.date_format(local_day, "yyyy-MM-dd")),
+        cell("totals", F.lit("")),
+        F.when(owned_line, cell("owned", F.lit("")))))
+
+
+def rows_from_cells(agg: DataFrame, sizes: DataFrame, skus: DataFrame, days: DataFrame, recipients: DataFrame,
+                    channels=REPORTED_CHANNELS) -> DataFrame:
+    """Snapshot rows of all declared keys from the cells' orders (``_txn``),
+    revenue (``_rev``) and units (``_units``)."""
+    c = F.col
+    spark = agg.sparkSession
     owned_txn = agg.filter(c("section") == "owned").select(c("_txn").alias("_owned"))
     list_size = sizes.agg(F.sum("size").alias("_list"))
     spine = (sizes.select(F.lit("audiences").alias("section"), c("audience").alias("key"),

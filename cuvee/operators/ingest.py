@@ -54,6 +54,11 @@ def is_document(element) -> Column:
     return F.coalesce(F.ltrim(element).startswith("{"), F.lit(False))
 
 
+def document_id(doc: str = "doc") -> Column:
+    """An order document's id; of a repeated key the last value counts."""
+    return F.from_json(doc, "id string")["id"]
+
+
 def unwrap_pages(pages: DataFrame) -> DataFrame:
     """One row per order document in successful replies, with its page,
     run, fetch time and 0-based position in the page's list."""
@@ -63,7 +68,7 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
         "page_id", "fetch_run", "fetched_at", F.posexplode(order_list()).alias("position", "doc"))
     return (docs.filter(is_document(c("doc")))
             .select("page_id", c("position").cast("int").alias("position"), "fetch_run", "fetched_at",
-                    F.get_json_object("doc", "$.id").alias("order_id"), "doc"))
+                    document_id().alias("order_id"), "doc"))
 
 
 VERSION_ORDER = ("fetched_at", "page_id", "position")
@@ -189,6 +194,21 @@ LINE_COLUMNS = ("order_id", "line_item_id", "sku", "product_title", "type", "qua
 HEADER_ON_LINES = ("channel", "sales_associate", "paid_at", "ship_to_state_code", "payment_status")
 
 
+def item_columns(i: Column) -> dict:
+    """The columns of a line that come from its item."""
+    price = F.coalesce(J.cents_to_dollars(J.number(J.get(i, "price"))), F.lit(0).cast(MONEY))
+    original = F.coalesce(J.cents_to_dollars(J.number(J.get(i, "originalPrice"))), price)
+    qty = F.coalesce(J.integer(J.get(i, "quantity")), F.lit(0).cast("bigint"))
+    return {
+        "line_item_id": J.first_text(i, ["id"]), "sku": J.first_text(i, ["sku"]),
+        "product_title": J.first_nonempty_text(i, ["productTitle", "title"]),
+        "type": J.first_text(i, ["type"]), "quantity": qty, "original_price": original, "price": price,
+        "original_total": (original * qty).cast(MONEY), "price_total": (price * qty).cast(MONEY),
+        "discount_total": F.coalesce(J.cents_to_dollars(J.first_number(i, ["discountTotal"])), F.lit(0).cast(MONEY)),
+        "tax_total": F.coalesce(J.cents_to_dollars(J.first_number(i, ["taxTotal", "tax"])), F.lit(0).cast(MONEY)),
+        "vintage": J.first_text(i, ["vintage"]), "format": J.first_text(i, ["format"])}
+
+
 def flatten_order_lines(latest: DataFrame) -> DataFrame:
     """One row per element of ``items`` of each latest order version, with
     five header fields copied onto each line."""
@@ -198,20 +218,7 @@ def flatten_order_lines(latest: DataFrame) -> DataFrame:
     items = J.elements(J.get(c("_v"), "items"))
     exploded = parsed.select("order_id", *[header[h].alias(h) for h in HEADER_ON_LINES],
                              F.posexplode(items).alias("_pos", "_i"))
-    i = c("_i")
-    price = F.coalesce(J.cents_to_dollars(J.number(J.get(i, "price"))), F.lit(0).cast(MONEY))
-    original = F.coalesce(J.cents_to_dollars(J.number(J.get(i, "originalPrice"))), price)
-    qty = F.coalesce(J.integer(J.get(i, "quantity")), F.lit(0).cast("bigint"))
-    lines = exploded.select(
-        "order_id", "_pos", *HEADER_ON_LINES,
-        J.first_text(i, ["id"]).alias("line_item_id"), J.first_text(i, ["sku"]).alias("sku"),
-        J.first_nonempty_text(i, ["productTitle", "title"]).alias("product_title"),
-        J.first_text(i, ["type"]).alias("type"), qty.alias("quantity"),
-        original.alias("original_price"), price.alias("price"),
-        (original * qty).cast(MONEY).alias("original_total"), (price * qty).cast(MONEY).alias("price_total"),
-        F.coalesce(J.cents_to_dollars(J.first_number(i, ["discountTotal"])), F.lit(0).cast(MONEY)).alias("discount_total"),
-        F.coalesce(J.cents_to_dollars(J.first_number(i, ["taxTotal", "tax"])), F.lit(0).cast(MONEY)).alias("tax_total"),
-        J.first_text(i, ["vintage"]).alias("vintage"), J.first_text(i, ["format"]).alias("format"))
+    lines = exploded.select("order_id", "_pos", *HEADER_ON_LINES, *[col.alias(name) for name, col in item_columns(c("_i")).items()])
     return lines.select(*LINE_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions import jsonpaths as J
 from cuvee.functions.parsing import instant, readable_integer, readable_money
-from cuvee.operators.ingest import MONEY_PATHS, OK, keep_repeated_keys, is_document, order_list
+from cuvee.operators.ingest import MONEY_PATHS, OK, document_id, is_document, keep_repeated_keys, order_list
 from cuvee.schemas import LINE_MONEY, ORDER_MONEY
 
 ORDER_RULES = {**dict.fromkeys(ORDER_MONEY, readable_money), "item_qty": readable_integer, "paid_at": instant}
@@ -63,7 +63,7 @@ def ingest_quarantine(pages: DataFrame) -> DataFrame:
     listed = pages.filter(c("status_code") == OK).select("page_id", "body", order_list().alias("_list"))
     elements = listed.select("page_id", F.when(c("_list").isNull(), c("body")).alias("_page"),
                              F.posexplode_outer("_list").alias("position", "doc"))
-    order_id = F.when(is_document(c("doc")), F.get_json_object("doc", "$.id"))
+    order_id = F.when(is_document(c("doc")), document_id())
     reason = (F.when(c("_page").isNotNull(), "page").when(c("position").isNull(), None)
               .when(~is_document(c("doc")), "element").when(c("order_id").isNull(), "id").otherwise("value"))
     judged = (elements.withColumn("order_id", order_id).withColumn("reason", reason).filter("reason is not null")

@@ -22,7 +22,7 @@ from cuvee.operators.ingest import unwrap_pages
 from cuvee.operators.model import distinct_lines, distinct_orders, paid_near
 from cuvee.session import output_dir
 from cuvee.sources.audience import read_audience_map
-from cuvee.sources.reports import publish_snapshot, write_json_report, write_result
+from cuvee.sources.reports import publish_snapshot, read_snapshot, write_json_report, write_result
 from cuvee.sources.tables import read_table
 
 
@@ -155,11 +155,11 @@ def daily_pace(spark, data_dir, params: CampaignParams = CampaignParams()):
     return G.daily_pace(c.daily_kpis(), c.goals, c.table("campaign_calendar"))
 
 
-def publish_campaign_snapshot(c: Campaign, rows: DataFrame, sink: str, dry_run: bool = False,
+def publish_campaign_snapshot(params: CampaignParams, rows: DataFrame, sink: str, dry_run: bool = False,
                               generated_at: dt.datetime | None = None) -> None:
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
     # The published window names its end as the exclusive local end date.
-    doc = K.snapshot_document(rows, c.p.start, c.p.end, generated_at)
+    doc = K.snapshot_document(rows, params.start, params.end, generated_at)
     publish_snapshot(doc, sink, dry_run)
 
 
@@ -172,7 +172,7 @@ def campaign_snapshot(spark: SparkSession, data_dir: str, params: CampaignParams
     c = Campaign(spark, data_dir, params).cache()
     rows = c.snapshot_rows().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        publish_campaign_snapshot(c, rows, sink or output_dir(spark, "campaign_snapshot", data_dir), dry_run)
+        publish_campaign_snapshot(params, rows, sink or output_dir(spark, "campaign_snapshot", data_dir), dry_run)
         return write_result(rows, result_path or output_dir(spark, "campaign_snapshot_rows", data_dir))
     finally:
         rows.unpersist()
@@ -192,7 +192,7 @@ def campaign_snapshot_document(spark: SparkSession, data_dir: str, params: Campa
     it, one column per top-level field."""
     sink = sink or output_dir(spark, "campaign_snapshot", data_dir)
     campaign_snapshot(spark, data_dir, params, sink)
-    return spark.read.schema(SNAPSHOT_DOCUMENT).json(sink)
+    return read_snapshot(spark, sink, SNAPSHOT_DOCUMENT)
 
 
 def campaign_restatements(spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams()) -> DataFrame:

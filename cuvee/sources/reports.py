@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from cuvee.sources.versions import current_state, new_name, switch_state
 
 
 def write_result(result: DataFrame, path: str) -> DataFrame:
@@ -25,10 +27,25 @@ def write_json_report(report: DataFrame, path: str) -> None:
 
 
 def publish_snapshot(document: DataFrame, path: str, dry_run: bool = False) -> None:
-    """Publish a one-row snapshot document as JSON, replacing the previous
-    snapshot at ``path``.  Null measures are written as JSON null.  A dry
-    run computes the document but writes nothing."""
+    """Publish a one-row snapshot document as JSON under ``path``.  Null
+    measures are written as JSON null.  A dry run computes the document but
+    writes nothing.
+
+    The document gets a folder of its own and counts from the moment it is
+    complete; until then readers find the one before it.
+    """
     if dry_run:
         document.collect()
         return
-    write_json_report(document, path)
+    version = new_name("snapshot")
+    write_json_report(document, f"{path}/{version}")
+    switch_state(document.sparkSession, path, [version])
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The snapshot document published last under ``path``."""
+    published = current_state(spark, path)
+    if not published:
+        raise FileNotFoundError(f"no snapshot is published under {path}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.json(f"{path}/{published[0]}")

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from cuvee.operators import ingest as I
+from cuvee.operators.quarantine import ingest_quarantine
 from cuvee.operators.model import coerce_orders
 from cuvee.schemas import ORDER_CSV_HEADER
 from cuvee.sources.exports import read_export_text, write_order_tables
@@ -39,6 +40,16 @@ def test_unwrap_list_choice(spark):
     assert throttled.count() == 0
 
 
+def test_the_last_value_of_a_repeated_id_counts(spark):
+    body = '{"orders": [{"id": "a", "channel": "Web", "id": "b"}, {"id": "a", "id": null}, {"id": null, "id": 7}, {"id": "q\\"x"}]}'
+    row = [(1, 1, "2026-07-01", "2026-07-02", "start", dt.datetime(2026, 7, 1, tzinfo=UTC), 200, body)]
+    one = spark.createDataFrame(row, "page_id long, fetch_run long, slice_start string, slice_end string, cursor_in string, "
+                                     "fetched_at timestamp, status_code int, body string")
+    assert [r.order_id for r in I.unwrap_pages(one).orderBy("position").collect()] == ["b", None, "7", 'q"x']
+    lost = ingest_quarantine(one).collect()
+    assert [(r.position, r.reason, r.order_id) for r in lost] == [(1, "id", None)]
+
+
 def test_latest_version_wins(spark):
     early = pages(spark, [{"orders": [{"id": "a", "paymentStatus": "Paid"}, {"id": "a", "paymentStatus": "Paid"}]}])
     late = pages(spark, [{"orders": [{"id": "a", "paymentStatus": "Refunded"}, {"id": None}]}], run=2,

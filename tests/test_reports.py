@@ -4,7 +4,11 @@ result table, and agrees with the single queries it is built from."""
 import json
 import os
 
+import pytest
+
 from cuvee.plans import basket, campaign, send_time, shipping
+from cuvee.sources import reports
+from cuvee.sources.reports import read_snapshot
 from tests.helpers import as_dicts
 
 
@@ -46,7 +50,28 @@ def test_campaign_snapshot_rows_are_a_written_table(spark, sf001, scratch):
     rows = campaign.campaign_snapshot(spark, sf001, sink=f"{scratch}/sink", result_path=f"{scratch}/rows")
     again = spark.read.parquet(f"{scratch}/rows")
     assert sorted(as_dicts(rows), key=str) == sorted(as_dicts(again), key=str)
-    assert read_report(f"{scratch}/sink")
+    assert read_snapshot(spark, f"{scratch}/sink").count() == 1
+
+
+def test_the_old_snapshot_holds_until_the_new_one_is_complete(spark, scratch, monkeypatch):
+    sink = f"{scratch}/sink"
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, sink)
+    seen, write = [], reports.write_json_report
+
+    def watched(document, path):
+        seen.append(read_snapshot(spark, sink).first().n)
+        write(document, path)
+        seen.append(read_snapshot(spark, sink).first().n)
+        if seen[-1] == 2:
+            raise OSError("stopped while writing")
+
+    reports.publish_snapshot(spark.sql("select 1 as n"), sink)
+    monkeypatch.setattr(reports, "write_json_report", watched)
+    reports.publish_snapshot(spark.sql("select 2 as n"), sink)
+    with pytest.raises(OSError):
+        reports.publish_snapshot(spark.sql("select 3 as n"), sink)
+    assert seen == [1, 1, 2, 2] and read_snapshot(spark, sink).first().n == 2
 
 
 def test_basket_and_send_time_reports(spark, sf001, scratch):

@@ -1,12 +1,16 @@
 import datetime as dt
 import json
-import os
 
 from cuvee.operators import ingest as I
 from cuvee.streaming import history as H
 from cuvee.streaming import snapshots as SN
 from cuvee.streaming.ingest_stream import standing_tables, stream_ingest_pages
-from cuvee.streaming.live_campaign import start_live_campaign
+from cuvee.operators.model import distinct_rows
+from cuvee.plans.campaign import Campaign
+from cuvee.sources.reports import read_snapshot
+from cuvee.sources.versions import current_state
+from cuvee.streaming import pages as P
+from cuvee.streaming.live_campaign import latest_rows, live_campaign_stream, start_live_campaign
 from cuvee.streaming.pages import read_page_stream, run_stream
 from tests.conftest import data_dir
 from tests.helpers import as_dicts
@@ -29,7 +33,7 @@ def write_run(spark, folder, run, docs, page_id):
 
 
 def totals(spark, sink):
-    rows = spark.read.parquet(f"{sink}/rows").filter("section = 'totals'").collect()
+    rows = latest_rows(spark, sink).filter("section = 'totals'").collect()
     return rows[0]["txn"]
 
 
@@ -44,12 +48,43 @@ def test_live_campaign_follows_repeats_and_refunds(spark, scratch):
         query.awaitTermination()
         seen.append(totals(spark, sink))
     assert seen == [1, 1, 0]
-    doc = json.loads(open([os.path.join(r, f) for r, _, fs in os.walk(f"{sink}/snapshot")
-                           for f in fs if f.endswith(".json")][0]).read())
+    doc = read_snapshot(spark, f"{sink}/snapshot").first().asDict(recursive=True)
     assert set(doc) >= {"audiences", "sku", "channel", "daily", "totals", "window", "generated_at"}
     assert doc["totals"]["txn"] == 0
 
 
+def test_live_campaign_equals_the_batch_query(spark, scratch):
+    tables = data_dir("sf0.001")
+    latest = I.latest_versions(I.unwrap_pages(spark.read.parquet(f"{tables}/api_pages.parquet")))
+    expected = Campaign(spark, tables, orders=distinct_rows(I.flatten_orders(latest).drop("discount_pct")),
+                        lines=distinct_rows(I.flatten_order_lines(latest))).snapshot_rows()
+    streamed = live_campaign_stream(spark, tables, scratch)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_batch_of_one_order_touches_only_that_order(spark, scratch):
+    tables, source, sink, ckpt = data_dir("sf0.001"), f"{scratch}/pages", f"{scratch}/sink", f"{scratch}/ckpt"
+    write_run(spark, source, 1, [order_doc(f"o{i}", "Paid") for i in range(50)], 1)
+    start_live_campaign(spark, read_page_stream(spark, source), tables, sink, ckpt).awaitTermination()
+    assert totals(spark, sink) == 50
+    write_run(spark, source, 2, [order_doc("o7", "Refunded")], 2)
+    query = start_live_campaign(spark, read_page_stream(spark, source), tables, sink, ckpt)
+    query.awaitTermination()
+    state = [p.stateOperators[0] for p in query.recentProgress if p.numInputRows]
+    assert [(s.numRowsUpdated, s.numRowsTotal) for s in state] == [(1, 50)]
+    assert totals(spark, sink) == 49
+
+
+def test_a_repeated_batch_starts_from_the_sums_before_it(spark, scratch):
+    from cuvee.plans.campaign import CampaignParams
+    from cuvee.streaming.live_campaign import SUMS, _published
+
+    change = spark.createDataFrame([("totals", "", 1, 500, 1)], SUMS)
+    for batch in (0, 1, 1, 1):
+        _published(change, batch, scratch, data_dir("sf0.001"), CampaignParams())
+    assert totals(spark, scratch) == 2
+
+
 def test_ingest_stream_restart_and_late_versions(spark, scratch):
     source, tables, ckpt = f"{scratch}/pages", f"{scratch}/tables", f"{scratch}/ckpt"
     # A later version arrives first; the earlier one must not replace it.
@@ -89,6 +124,49 @@ def test_late_runs_are_merged(spark, scratch):
     assert sorted(H.order_table(spark, table).collect()) == sorted(expected.collect())
 
 
+def test_late_pages_of_a_merged_run_are_merged(spark, scratch):
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/api_pages.parquet").filter("fetch_run = 1")
+    assert pages.count() > 2
+    table = f"{scratch}/halves"
+    H.upsert_runs(spark, pages.filter("page_id % 2 = 0"), table)
+    H.upsert_runs(spark, pages, table)
+    expected = I.flatten_orders(I.latest_versions(I.unwrap_pages(pages)))
+    assert sorted(H.order_table(spark, table).collect()) == sorted(expected.collect())
+    parts = current_state(spark, table)
+    H.upsert_runs(spark, pages, table)
+    assert current_state(spark, table) == parts
+
+
+def test_parts_are_merged_in_tiers_and_a_stopped_merge_loses_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(P, "TIER_PARTS", 3)
+    source, table = f"{scratch}/pages", f"{scratch}/table"
+    merge, sizes = P.merge_tiers, []
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    for run in range(1, 11):
+        write_run(spark, f"{source}{run}", run, [order_doc(f"o{run % 4}", "Paid", price=100 * run)], run)
+        if run == 6:  # the merge of a full tier stops just before it becomes valid
+            monkeypatch.setattr(P, "merge_tiers", lambda *a: None)
+        P.add_part(spark.read.parquet(f"{source}{run}"), table)
+        if run == 6:
+            monkeypatch.setattr(P, "merge_tiers", merge)
+            before, switch = current_state(spark, table), P.switch_state
+            monkeypatch.setattr(P, "switch_state", stopped)
+            try:
+                P.merge_tiers(spark, table)
+            except KeyboardInterrupt:
+                pass
+            monkeypatch.setattr(P, "switch_state", switch)
+            assert current_state(spark, table) == before
+        latest = {r.order_id: json.loads(r.doc)["items"][0]["price"] for r in P.standing_versions(spark, table).collect()}
+        assert latest == {f"o{k % 4}": 100 * k for k in range(max(1, run - 3), run + 1)}
+        sizes.append(len(current_state(spark, table)))
+    assert max(sizes) <= 5 and sizes[-1] <= 3
+    assert P.merged_pages(spark, table).count() == 10
+
+
 def test_default_ingest_job_resumes_over_a_folder_table(spark, scratch):
     pages = spark.read.parquet(f"{data_dir('sf0.001')}/api_pages.parquet")
     table = f"{scratch}/api_pages.parquet"
