@@ -9,10 +9,10 @@ documents with an equal block are compared.  Sketches have as many blocks as
 the sizes in a band need; a document takes part in the bands of all sizes that
 can be similar to its own.
 
-Candidates are verified with their whole sets.  As the result is groups, each
-document is first compared with one other per block; documents that this leaves
-in different groups are compared with all others of the block whose bit sketches
-(one flipped bit per shingle) are near enough.
+Candidates whose bit sketches (one flipped bit per shingle) are near enough are
+verified with their whole sets.  As the result is groups, each document is first
+compared with one other per block, and then with all others of the block that
+this has left in different groups.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _new_sets(batches, length: int, wanted: Broadcast | None = None):
-    """(node, set) of each text that this task has not met yet."""
+    """(node, set) of each text with words that this task has not met yet."""
     seen = set()
     for batch in batches:
         nodes = batch.column("node").to_numpy()
@@ -91,11 +91,26 @@ def _new_sets(batches, length: int, wanted: Broadcast | None = None):
 
 
 def _sizes(length: int):
+    """Sizes of the sets and, once per task and text, the bit sketch: each
+    shingle flips one bit."""
     def run(batches):
+        seen = set()
         for batch in batches:
-            sizes = [len(shingle_set(t.as_py(), length)) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), pa.array(sizes, pa.int64())],
-                                             names=["doc_id", "node", "n_shingles"])
+            sizes, sketches = [], []
+            for node, text in zip(batch.column("node").to_pylist(), batch.column("text")):
+                hashes = shingle_set(text.as_py(), length)
+                sizes.append(len(hashes))
+                if node in seen or not len(hashes):
+                    sketches.append(None)
+                    continue
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                seen.add(node)
+                bits = np.bincount(hashes.astype(np.int64) & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(bits.astype(bool)).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("node"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                names=["doc_id", "node", "n_shingles", "sketch"])
     return run
 
 
@@ -161,13 +176,23 @@ def _sets(length: int, wanted: Broadcast):
     return run
 
 
-def _sketches(length: int, wanted: Broadcast):
-    """Sizes and bit sketches: each shingle flips one bit."""
+def _bits(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def may_be_similar(sketch, other, sizes, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bits differ between sketches, and whether that leaves room for
+    similar sets: at least as many shingles are in one set only."""
+    apart = np.bitwise_count(sketch ^ other).sum(axis=1, dtype=np.int64)
+    return apart, apart * (100 + percent) <= sizes * (100 - percent)
+
+
+def _plausible(percent: int):
     def run(batches):
-        for node, hashes in _new_sets(batches, length, wanted):
-            bits = np.bincount(hashes.astype(np.int64) & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
-            yield pa.RecordBatch.from_arrays([pa.array([node]), pa.array([len(hashes)]), pa.array([np.packbits(bits.astype(bool)).tobytes()])],
-                                             names=["node", "size", "sketch"])
+        for batch in batches:
+            sizes = batch.column("size").to_numpy() + batch.column("other_size").to_numpy()
+            near = may_be_similar(_bits(batch.column("sketch")), _bits(batch.column("other_sketch")), sizes, percent)[1]
+            yield batch.select(["a", "b"]).filter(pa.array(near))
     return run
 
 
@@ -192,8 +217,7 @@ def near_sketches(tile, node, group, size, sketch, percent: int, closest: bool)
         if not i.size:
             break
         i = i[group[i] != group[i + step]]
-        apart = np.bitwise_count(sketch[i] ^ sketch[i + step]).sum(axis=1, dtype=np.int64)
-        near = apart * (100 + percent) <= (size[i] + size[i + step]) * (100 - percent)
+        apart, near = may_be_similar(sketch[i], sketch[i + step], size[i] + size[i + step], percent)
         found.append(np.column_stack([i, i + step, apart])[near])
     pairs = np.concatenate(found) if found else np.empty((0, 3), np.int64)
     if closest and len(pairs):
@@ -209,8 +233,7 @@ def _compare(percent: int, closest: bool):
     names = ("tile", "node", "group", "size")
 
     def pairs(held: pa.Table):
-        sketch = np.frombuffer(b"".join(held.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
-        out = near_sketches(*[held.column(n).to_numpy() for n in names], sketch, percent, closest)
+        out = near_sketches(*[held.column(n).to_numpy() for n in names], _bits(held.column("sketch")), percent, closest)
         return pa.RecordBatch.from_arrays([pa.array(out[:, 0].copy()), pa.array(out[:, 1].copy())], names=["a", "b"])
 
     def run(batches):
@@ -268,20 +291,22 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     """
     c = F.col
     texts = docs.select(c("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text")).withColumn("node", F.xxhash64("text"))
-    rows = stored(texts.mapInArrow(_sizes(shingle_words), "doc_id bigint, node bigint, n_shingles bigint"), "parity-sizes")
+    rows = stored(texts.mapInArrow(_sizes(shingle_words), "doc_id bigint, node bigint, n_shingles bigint, sketch binary"), "parity-sizes")
+    sketches = rows.filter("sketch is not null").select("node", c("n_shingles").alias("size"), "sketch").dropDuplicates(["node"])
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = math.ceil((1 + 2 * total * (100 - percent) / percent) / BUCKET_KEYS)
     shared = stored(texts.mapInArrow(_deal(shingle_words, percent, buckets), BUCKET).groupBy("bucket").applyInArrow(
         _meet, "key bigint, node bigint, first bigint"), "parity-shared")
-    pairs = stored(shared.select(c("node").alias("a"), c("first").alias("b")).filter("a <> b").distinct(), "parity-pairs")
+    pairs = shared.select(c("node").alias("a"), c("first").alias("b")).filter("a <> b").distinct()
+    both = pairs.join(sketches.withColumnRenamed("node", "a"), "a").join(sketches.toDF("b", "other_size", "other_sketch"), "b")
+    pairs = stored(both.mapInArrow(_plausible(percent), "a bigint, b bigint"), "parity-pairs")
     links = _verified(texts, pairs, shingle_words, percent)
     groups = components(links, "parity-groups")
     for closest in (True, False):
         tiles = stored(_unsettled(shared, groups), "parity-tiles")
         if tiles.isEmpty():
             break
-        sketches = texts.mapInArrow(_sketches(shingle_words, _wanted(tiles.select("node"))), "node bigint, size bigint, sketch binary")
-        found = tiles.join(sketches.dropDuplicates(["node"]), "node").repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        found = tiles.join(sketches, "node").repartition("tile").sortWithinPartitions("tile").mapInArrow(
             _compare(percent, closest), "a bigint, b bigint")
         pairs = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "parity-pairs")
         links = links.union(_verified(texts, pairs, shingle_words, percent))
