@@ -27,13 +27,19 @@ from cuvee.llm.substring_dedup import remove_repeats
 from cuvee.llm.tables import stored
 
 
-ROW = "_row"
+ROW = "_corpus_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own in ROW.  They are stored, as
-    rows read anew may come in another order."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+    """The documents with a number of their own in ROW: the file they lie in and
+    their place there.  Documents that are not simply read from files are stored
+    first, as their rows may come in another order each time."""
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        docs = stored(docs, "corpus-rows")
+    place = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(ROW))
+    files = sorted(row[0] for row in place.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number bigint, _file string")
+    return place.join(F.broadcast(numbers), "_file").withColumn(ROW, F.shiftleft("_number", 40) + F.col(ROW)).drop("_file", "_number")
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
@@ -90,13 +96,20 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The words of every sequence, piece by piece."""
-    rows = _numbered(docs.select("doc_id", "text", "source"))
+    rows = _numbered(docs).select(ROW, "doc_id", "text", "source")
     places = packing.pack(_by_row(rows).select("doc_id", n_words().alias("n_words"), "source",
                                                F.xxhash64("text").alias("cluster"))).withColumnRenamed("doc_id", ROW)
+    places = places.groupBy(ROW).agg(F.collect_list(F.struct("sequence_id", "offset", "first_word", "n_words")).alias("places"))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    piece = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.greatest(F.col("n_words"), F.lit(1)).cast("int")), " ")
-    return places.join(rows.select(ROW, "doc_id", "text"), ROW).select(
-        "sequence_id", "offset", "doc_id", "first_word", "n_words", F.coalesce(piece, F.lit("")).alias("text"))
+
+    def pieces(split):
+        return F.transform("places", lambda p: F.struct(
+            p["sequence_id"].alias("sequence_id"), p["offset"].alias("offset"), F.col("doc_id"), p["first_word"].alias("first_word"),
+            p["n_words"].alias("n_words"), F.coalesce(F.array_join(F.slice(
+                split, p["first_word"].cast("int") + 1, F.greatest(p["n_words"], F.lit(1)).cast("int")), " "), F.lit("")).alias("text")))
+
+    # The outer list of one entry has each text split once, not once per piece.
+    return places.join(rows, ROW).select(F.inline(F.element_at(F.transform(F.array(words), pieces), 1)))
 
 
 STAGES = [
