@@ -75,6 +75,23 @@ def broadcast_if_small(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> Da
     return table
 
 
+def with_wanted_keys(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 25) -> DataFrame:
+    """The rows whose ``key`` may occur in ``wanted``, and few others, without
+    a shuffle of ``rows``.
+
+    The wanted keys set bits by their hash in a table of 2^bits bits.  It is
+    broadcast as 64-bit words, 2^(bits - 6) of them at most, however many keys
+    there are; beyond some millions of keys it lets more rows pass.  A join on
+    the key itself has to follow.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(key), 64 - bits)
+    bit = (F.col("_slot") % 64).cast("int")
+    words = (wanted.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")))
+    return (rows.withColumn("_slot", slot).withColumn("_word", F.shiftright("_slot", 6))
+            .join(F.broadcast(words), "_word").filter(F.getbit("_bits", bit) == 1).drop("_slot", "_word", "_bits"))
+
+
 def join_hot_key(left: DataFrame, right: DataFrame, key: str, hot: str) -> DataFrame:
     """Inner equi-join on ``key`` when one key value (``hot``) may hold a
     large share of the left rows and ``right`` is unique on ``key``.

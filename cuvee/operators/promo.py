@@ -74,26 +74,24 @@ def median_rate_table(flags: DataFrame, start: dt.datetime, end: dt.datetime,
     nationally.  Narrowed to the promotion's calendar months when at least
     ``min_season_n`` baseline cases fall in them."""
     c = F.col
-    cases = baseline_cases(flags, start).withColumn(
-        "_in_months", F.coalesce(LT.utc_month_number(c("paid_at")).isin(*promo_months(start, end)), F.lit(False)))
-    gate = cases.agg((F.count_if("_in_months") >= min_season_n).alias("season_matched"))
-    used = (cases.crossJoin(F.broadcast(gate))
-            .filter(c("_in_months") | ~c("season_matched"))
-            .select(c("ship_to_state_code").alias("state"), c("coarse_bucket").alias("bucket"),
-                    "shipping_total", "season_matched"))
-    hist = used.groupBy("state", "bucket", "shipping_total", "season_matched").agg(F.count(F.lit(1)).alias("cnt"))
-    keys_hist = lambda *keys: hist.groupBy(*keys, "shipping_total").agg(F.sum("cnt").alias("cnt"))
-    state = (exact_median(hist, ["state", "bucket", "season_matched"], "shipping_total", out="median_rate")
-             .filter(c("n") >= min_state_n).withColumn("tier", F.lit("state")))
-    bucket = (exact_median(keys_hist("bucket", "season_matched"), ["bucket", "season_matched"], "shipping_total",
-                           out="median_rate")
-              .withColumns({"tier": F.lit("bucket"), "state": F.lit(None).cast("string")}))
-    national = (exact_median(keys_hist("season_matched"), ["season_matched"], "shipping_total", out="median_rate")
-                .withColumns({"tier": F.lit("national"), "state": F.lit(None).cast("string"),
-                              "bucket": F.lit(None).cast("string")}))
-    cols = ["tier", "state", "bucket", c("median_rate").cast(RATE).alias("median_rate"),
-            c("n").cast("bigint").alias("n"), "season_matched"]
-    return state.select(*cols).unionByName(bucket.select(*cols)).unionByName(national.select(*cols))
+    in_months = F.coalesce(LT.utc_month_number(c("paid_at")).isin(*promo_months(start, end)), F.lit(False))
+    charges = baseline_cases(flags, start).groupBy(
+        c("ship_to_state_code").alias("state"), c("coarse_bucket").alias("bucket"), "shipping_total",
+        in_months.alias("_in_months")).agg(F.count(F.lit(1)).alias("cnt"))
+    # Medians of all cases and of those in season, for every tier, in one pass;
+    # the national count then tells which of the two hold.
+    charges = charges.withColumn("season_matched", F.explode(
+        F.when(c("_in_months"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+    charge = [c("shipping_total"), c("season_matched")]
+    tier = F.when(F.grouping("bucket") == 1, "national").when(F.grouping("state") == 1, "bucket").otherwise("state")
+    hist = charges.groupingSets([[c("state"), c("bucket"), *charge], [c("bucket"), *charge], charge],
+                                c("state"), c("bucket"), *charge).agg(tier.alias("tier"), F.sum("cnt").alias("cnt"))
+    medians = exact_median(hist, ["tier", "state", "bucket", "season_matched"], "shipping_total", out="median_rate")
+    in_season = F.max(F.when((c("tier") == "national") & c("season_matched"), c("n"))).over(Window.partitionBy())
+    return (medians.withColumn("_enough", F.coalesce(in_season >= min_season_n, F.lit(False)))
+            .filter((c("season_matched") == c("_enough")) & ((c("tier") != "state") | (c("n") >= min_state_n)))
+            .select("tier", "state", "bucket", c("median_rate").cast(RATE).alias("median_rate"),
+                    c("n").cast("bigint").alias("n"), "season_matched"))
 
 
 MEDIAN_TIERS = [("state", ["state", "bucket"]), ("bucket", ["bucket"]), ("national", [])]

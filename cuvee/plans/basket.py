@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.localtime import local_midnight
 from cuvee.operators import basket as B
-from cuvee.operators.model import distinct_lines, distinct_orders, paid_near
+from cuvee.operators.common import with_wanted_keys
+from cuvee.operators.model import coerce_orders, distinct_lines, distinct_rows, paid_near
 from cuvee.session import output_dir
 from cuvee.sources.reports import write_json_report, write_result
 from cuvee.sources.tables import read_table
@@ -41,11 +42,10 @@ class Basket:
         self.magnums = B.magnum_lines(self.window)
         self.featured = B.featured_lines(self.magnums, params.vintage)
 
-    def orders(self) -> DataFrame:
-        return distinct_orders(read_table(self.spark, self.data_dir, "shop_orders"))
-
     def featured_orders(self) -> DataFrame:
-        return B.featured_orders(self.featured, self.orders())
+        """Only headers of featured orders are compared for repeats."""
+        headers = coerce_orders(read_table(self.spark, self.data_dir, "shop_orders"))
+        return B.featured_orders(self.featured, distinct_rows(with_wanted_keys(headers, "order_id", self.featured)))
 
 
 def select_featured(spark, data_dir, params: BasketParams = BasketParams()):

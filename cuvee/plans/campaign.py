@@ -140,14 +140,25 @@ def campaign_totals(spark, data_dir, params: CampaignParams = CampaignParams()):
     return Campaign(spark, data_dir, params).totals()
 
 
+def _from_snapshot(spark, data_dir, params, figures, name: str) -> DataFrame:
+    """Figures that read the snapshot rows many times, as a written table; the
+    snapshot is computed once for them, and released."""
+    c = Campaign(spark, data_dir, params).cache()
+    try:
+        rows = write_result(c.snapshot_rows(), output_dir(spark, f"{name}_snapshot", data_dir))
+    finally:
+        c.uncache()
+    return write_result(figures(c, rows), output_dir(spark, name, data_dir))
+
+
 def goal_attainment(spark, data_dir, params: CampaignParams = CampaignParams()):
-    c = Campaign(spark, data_dir, params)
-    return G.goal_attainment(c.goals, G.actuals_from_snapshot(c.snapshot_rows()))
+    return _from_snapshot(spark, data_dir, params, lambda c, rows: G.goal_attainment(
+        c.goals, G.actuals_from_snapshot(rows)), "goal_attainment")
 
 
 def scorecard_totals(spark, data_dir, params: CampaignParams = CampaignParams()):
-    c = Campaign(spark, data_dir, params)
-    return G.scorecard_totals(c.snapshot_rows(), c.goals, c.sizes())
+    return _from_snapshot(spark, data_dir, params, lambda c, rows: G.scorecard_totals(
+        rows, c.goals, c.sizes()), "scorecard_totals")
 
 
 def daily_pace(spark, data_dir, params: CampaignParams = CampaignParams()):

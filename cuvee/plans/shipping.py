@@ -65,6 +65,16 @@ class Promo:
         return P.off_season_projection(self.forgone(), self.premium(), self.did(), days, self.p.margin)
 
 
+def _written(spark, data_dir, params, figure, name: str) -> DataFrame:
+    """A figure that many aggregates of the same orders go into, as a written
+    table.  The orders are computed once, kept meanwhile and then released."""
+    orders = flags(spark, data_dir).filter("is_shipped").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_result(figure(Promo(spark, data_dir, params, orders)), output_dir(spark, name, data_dir))
+    finally:
+        orders.unpersist()
+
+
 def promo_cohort(spark, data_dir, params: PromoParams = PromoParams()):
     return Promo(spark, data_dir, params).cohort()
 
@@ -95,7 +105,7 @@ def difference_in_differences(spark, data_dir, params: PromoParams = PromoParams
 
 
 def promo_verdict(spark, data_dir, params: PromoParams = PromoParams()):
-    return Promo(spark, data_dir, params).verdict()
+    return _written(spark, data_dir, params, Promo.verdict, "promo_verdict")
 
 
 def seasonal_premium(spark, data_dir, params: PromoParams = PromoParams()):
@@ -103,7 +113,7 @@ def seasonal_premium(spark, data_dir, params: PromoParams = PromoParams()):
 
 
 def off_season_projection(spark, data_dir, params: PromoParams = PromoParams()):
-    return Promo(spark, data_dir, params).projection()
+    return _written(spark, data_dir, params, Promo.projection, "off_season_projection")
 
 
 def monthly_case_trend(spark, data_dir, params: PromoParams = PromoParams()):

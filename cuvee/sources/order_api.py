@@ -15,6 +15,9 @@ retried with the same cursor up to ``max_retries`` times, waiting
 ``min(2^n, 60) * backoff_seconds``; a success resets the count.  Any other
 failure raises, and so does a cursor that remains when ``max_pages`` is
 reached, so a cap never truncates silently.
+
+``fetch_pages`` stores the pages in rounds and goes on after a failure where
+each slice stopped.
 """
 
 from __future__ import annotations
@@ -24,10 +27,13 @@ import importlib
 import json
 import time
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from cuvee.session import file_status
+
 PAGE_SCHEMA = ("slice_start string, slice_end string, page_no int, cursor_in string, "
-               "status_code int, attempts int, fetched_at timestamp, body string")
+               "status_code int, attempts int, fetched_at timestamp, body string, cursor_out string")
 THROTTLED = 429
 
 
@@ -42,9 +48,11 @@ def month_slices(start: dt.date, end: dt.date) -> list[tuple[str, str]]:
 
 
 class SlicePartition(InputPartition):
-    def __init__(self, slice_start: str, slice_end: str):
+    """A slice to read from a cursor on; ``page_no`` pages lie before it."""
+
+    def __init__(self, slice_start: str, slice_end: str, cursor: str = "start", page_no: int = 0):
         super().__init__((slice_start, slice_end))
-        self.slice_start, self.slice_end = slice_start, slice_end
+        self.slice_start, self.slice_end, self.cursor, self.page_no = slice_start, slice_end, cursor, page_no
 
 
 def load_transport(options: dict):
@@ -81,16 +89,36 @@ class OrderApiReader(DataSourceReader):
     def partitions(self):
         start = dt.date.fromisoformat(self.options["start"])
         end = dt.date.fromisoformat(self.options["end"])
-        return [SlicePartition(s, e) for s, e in month_slices(start, end)]
+        progress = {(s, e): (page_no + 1, cursor) for s, e, page_no, cursor in json.loads(self.options.get("progress", "[]"))}
+        places = [(s, e, *progress.get((s, e), (0, "start"))) for s, e in month_slices(start, end)]
+        return [SlicePartition(s, e, cursor, page_no) for s, e, page_no, cursor in places if cursor]
 
     def read(self, partition: SlicePartition):
+        """The slice's pages.  With ``round_pages`` it stops after so many, or
+        before a request that fails, unless that is the first one."""
+        limit = int(self.options["round_pages"]) if "round_pages" in self.options else None
+        pages = self._pages(partition)
+        done = 0
+        while limit is None or done < limit:
+            try:
+                page = next(pages, None)
+            except Exception:
+                if limit is None or not done:
+                    raise
+                return
+            if page is None:
+                return
+            yield page
+            done += 1
+
+    def _pages(self, partition: SlicePartition):
         opts = self.options
         transport = load_transport(opts)
         page_size = int(opts.get("page_size", 50))
         max_pages = int(opts["max_pages"]) if "max_pages" in opts else None
         max_retries = int(opts.get("max_retries", 8))
         backoff = float(opts.get("backoff_seconds", 1.0))
-        cursor, page_no = "start", 0
+        cursor, page_no = partition.cursor, partition.page_no
         while True:
             if max_pages is not None and page_no >= max_pages:
                 raise RuntimeError(f"page cap {max_pages} reached with cursor {cursor!r} in slice "
@@ -106,13 +134,13 @@ class OrderApiReader(DataSourceReader):
                 time.sleep(min(2 ** retries, 60) * backoff)
             if status != 200:
                 raise RuntimeError(f"order API answered {status} at cursor {cursor!r}")
+            following = None if page_is_empty(body) else next_cursor(body) or None
             yield (partition.slice_start, partition.slice_end, page_no, cursor, status, retries + 1,
-                   dt.datetime.now(dt.timezone.utc), body)
+                   dt.datetime.now(dt.timezone.utc), body, following)
             page_no += 1
-            nxt = next_cursor(body)
-            if not nxt or page_is_empty(body):
+            if following is None:
                 return
-            cursor = nxt
+            cursor = following
 
 
 class OrderApiDataSource(DataSource):
@@ -127,17 +155,8 @@ class OrderApiDataSource(DataSource):
         return OrderApiReader(self.options)
 
 
-def read_paged_orders(spark, start: dt.date, end: dt.date, transport: str, page_size: int = 50,
-                      max_pages: int | None = None, **options):
-    """Pages of the order API for paid dates in [start, end), one row per
-    page, with columns shaped like the fetch log (``page_id``, ``fetch_run``,
-    ``fetched_at``, ``status_code``, ``body``) so ``unwrap_pages`` applies.
-
-    Every action on the result calls the API again; ``fetch_pages`` stores the
-    pages first.  ``max_pages`` stops a slice that does not end, with an error.
-    """
-    from pyspark.sql import functions as F
-
+def _load(spark, start: dt.date, end: dt.date, transport: str, page_size: int = 50,
+          max_pages: int | None = None, **options):
     spark.dataSource.register(OrderApiDataSource)
     reader = (spark.read.format("order_api").option("start", start.isoformat()).option("end", end.isoformat())
               .option("transport", transport).option("page_size", page_size))
@@ -145,15 +164,44 @@ def read_paged_orders(spark, start: dt.date, end: dt.date, transport: str, page_
         reader = reader.option("max_pages", max_pages)
     for key, value in options.items():
         reader = reader.option(key.replace("__", "."), str(value))
-    pages = reader.load()
+    return reader.load()
+
+
+def _like_fetch_log(pages):
     return pages.select(
         F.xxhash64("slice_start", "slice_end", "page_no").alias("page_id"), F.lit(0).cast("bigint").alias("fetch_run"),
         "slice_start", "slice_end", "cursor_in", "fetched_at", "status_code", "body")
 
 
-def fetch_pages(spark, start: dt.date, end: dt.date, path: str, **options):
+def read_paged_orders(spark, start: dt.date, end: dt.date, transport: str, **options):
+    """Pages of the order API for paid dates in [start, end), one row per
+    page, with columns shaped like the fetch log (``page_id``, ``fetch_run``,
+    ``fetched_at``, ``status_code``, ``body``) so ``unwrap_pages`` applies.
+
+    Every action on the result calls the API again; ``fetch_pages`` stores the
+    pages first.  ``max_pages`` stops a slice that does not end, with an error.
+    """
+    return _like_fetch_log(_load(spark, start, end, transport, **options))
+
+
+def fetch_pages(spark, start: dt.date, end: dt.date, path: str, round_pages: int = 500, **options):
     """Fetch the pages once, store them at ``path`` and return the stored
-    table.  Takes the options of ``read_paged_orders``."""
-    from cuvee.sources.reports import write_result
+    table.  Takes the options of ``read_paged_orders``.
 
-    return write_result(read_paged_orders(spark, start, end, **options), path)
+    Each round adds up to ``round_pages`` pages of every slice.  What is stored
+    stays when a later request fails: called again with the same dates and
+    path, each slice goes on with the first page that is missing, and a path
+    that has all pages causes no request.  A slice's pages of a round are one
+    file, so a slice has no gaps.
+    """
+    while True:
+        progress = []
+        if file_status(spark, path):
+            last = spark.read.schema(PAGE_SCHEMA).parquet(path).groupBy("slice_start", "slice_end").agg(
+                F.max(F.struct("page_no", "cursor_out")).alias("last"))
+            progress = [list(row) for row in last.select("slice_start", "slice_end", "last.*").collect()]
+        done = {(row[0], row[1]) for row in progress if row[3] is None}
+        if done.issuperset(month_slices(start, end)):
+            break
+        _load(spark, start, end, progress=json.dumps(progress), round_pages=round_pages, **options).write.mode("append").parquet(path)
+    return _like_fetch_log(spark.read.schema(PAGE_SCHEMA).parquet(path))
