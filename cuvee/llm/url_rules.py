@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.llm.tables import stored
 from cuvee.operators.common import broadcast_if_small
 
 BLOCKED = "verdict:block"
@@ -51,12 +52,30 @@ def mine_rules(known: DataFrame, min_support: float = 0.002, min_confidence: flo
     ``min_support`` is the share of those URLs a rule has to apply to and
     block, at least; ``min_confidence`` the share blocked of those with its
     tokens.
+
+    A token that suffices alone is a rule and takes no part in longer ones,
+    which could only block the same URLs.  Nor do tokens in too few blocked
+    URLs, and tokens that always occur together count as one.  So long URLs
+    that recur do not multiply the combinations.
     """
-    baskets = known.filter(F.size("tokens") > 0).select(
-        F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items"))
+    c = F.col
+    known = known.filter(F.size("tokens") > 0)
+    total = known.count()
+    uses = known.select(F.explode("tokens").alias("token"), "blocked", F.xxhash64("tokens").alias("url")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("hits"), F.sum(c("url").cast("decimal(38,0)")).alias("urls"))
+    uses = stored(uses.filter(c("hits") >= min_support * total), "url-tokens")
+    enough = c("hits") >= min_confidence * c("n")
+    alone = uses.filter(enough).select(F.array("token").alias("rule_tokens"), (c("hits") / c("n")).alias("confidence"),
+                                       (c("hits") / F.lit(total)).alias("support"))
+    # At most the tokens of an average URL divided by min_support.
+    others = uses.filter(~enough).groupBy("n", "hits", "urls").agg(F.min("token").alias("token")).agg(
+        F.collect_list("token").alias("others"))
+    items = F.array_intersect("tokens", "others")
+    baskets = known.crossJoin(F.broadcast(others)).select(
+        F.when(c("blocked"), F.array_append(items, F.lit(BLOCKED))).otherwise(items).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.filter(F.col("consequent")[0] == BLOCKED).select(
-        F.array_sort("antecedent").alias("rule_tokens"), "confidence", "support")
+    return alone.union(model.associationRules.filter(c("consequent")[0] == BLOCKED).select(
+        F.array_sort("antecedent"), "confidence", "support"))
 
 
 def url_verdicts(pages: DataFrame, rules: dict[str, str], min_support: float = 0.002,
@@ -95,5 +114,6 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str], min_support: float = 0
             .filter(F.size(F.array_except("rule_tokens", "tokens")) == 0)
             .groupBy("tokens").agg(F.max("confidence").alias("confidence")))
     verdict = F.coalesce("listed", F.when(c("confidence").isNotNull(), F.lit("block")), F.lit("allow"))
-    decided = judged.withColumn("tokens", F.when(c("rule").isNull(), c("tokens"))).join(broadcast_if_small(hits), "tokens", "left")
-    return decided.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "confidence")
+    columns = ["page_id", "host", "path", "rule", verdict.alias("verdict"), "confidence"]
+    decided = judged.filter("rule is null").join(broadcast_if_small(hits), "tokens", "left").select(*columns)
+    return decided.union(judged.filter("rule is not null").withColumn("confidence", F.lit(None).cast("double")).select(*columns))

@@ -1,11 +1,12 @@
 """Licence scan, quality and toxicity models and URL rules on made-up rows."""
 
+import itertools
 import random
 
 import numpy as np
 import pytest
 
-from cuvee.llm import licenses, quality_model, toxicity, url_rules
+from cuvee.llm import licenses, quality_model, quality_rules, toxicity, url_rules
 from tests.llm.samples import SCHEMA, documents, frame
 
 
@@ -131,3 +132,56 @@ def test_mined_rules_extend_the_list(spark):
     out = url_rules.url_verdicts(pages, RULES).collect()
     assert {r.page_id for r in out if r.verdict == "block"} == {*range(200), *range(400, 405)}
     assert all((r.confidence is not None) == (r.page_id >= 400) for r in out)
+
+
+def test_mined_rules_block_what_counting_all_combinations_does(spark):
+    rnd = random.Random(8)
+    baskets = []
+    for _ in range(400):
+        tokens = [t for t in "abcdefg" if rnd.random() < 0.45] + rnd.choice([[], ["x", "y", "z"]])
+        bad = {"a", "b"} <= set(tokens) or {"c", "d", "x"} <= set(tokens) or "g" in tokens
+        baskets.append((tokens, bad and rnd.random() < 0.97))
+    support, confidence = 0.03, 0.9
+    wanted = []
+    for size in range(1, 6):
+        for rule in map(set, itertools.combinations("abcdefgxyz", size)):
+            labels = [blocked for tokens, blocked in baskets if rule <= set(tokens)]
+            if sum(labels) >= support * sum(bool(t) for t, _ in baskets) and sum(labels) >= confidence * len(labels):
+                wanted.append(rule)
+    known = spark.createDataFrame(baskets, "tokens array<string>, blocked boolean")
+    rules = [set(r.rule_tokens) for r in url_rules.mine_rules(known, support, confidence).collect()]
+    blocked = lambda found: [any(rule <= set(tokens) for rule in found) for tokens, _ in baskets]
+    assert blocked(rules) == blocked(wanted) and any(len(r) > 1 for r in rules) and not all(blocked(rules))
+
+
+def test_long_urls_that_recur_are_mined_in_time(spark):
+    long = "/".join(f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60))
+    urls = [f"http://a.{top}/{long}" for top in ("net", "net", "net", "com")] * 10 + [f"http://b.com/{i}" for i in range(1000)]
+    out = url_rules.url_verdicts(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), RULES).collect()
+    assert len(out) == len(urls) and {r.page_id for r in out if r.verdict == "block"} == {i for i in range(40) if i % 4 < 3}
+
+
+def test_outlier_distances_equal_a_plain_estimate(spark):
+    rnd = random.Random(9)
+    rows = [(i, prose(rnd, rnd.randint(60, 150)) + " #" * rnd.choice([0, 0, 1, 40]), "en", "ab"[i % 3 == 0], 0, "", 0.0)
+            for i in range(150)]
+    got = {r.doc_id: r for r in quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    floor = np.diag(np.square(list(quality_rules.STATISTICS.values())))
+    for source in "ab":
+        texts = {r[0]: r[1] for r in rows if r[3] == source}
+        x = []
+        for text in texts.values():
+            words, chars = text.split(), len("".join(text.split()))
+            symbols = text.count("#")
+            runs = list(zip(words, words[1:], words[2:]))
+            held = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
+            x.append([np.log((chars + 1) / (len(words) + 1)), (symbols / chars) ** 0.5, 0, (len(held) / len(words)) ** 0.5, 0])
+        x = np.array(x)
+        at = lambda values, share: np.sort(values, axis=0)[int(np.ceil(share * len(values))) - 1]
+        centre = at(x, 0.5)
+        inverse = np.diag(1 / (((at(x, 0.75) - at(x, 0.25)) / 1.35) ** 2 + np.diag(floor)))
+        distance = lambda: np.einsum("ni,ij,nj->n", x - centre, inverse, x - centre)
+        for _ in range(4):
+            core = x[distance() <= at(distance(), 0.75)]
+            centre, inverse = core.mean(axis=0), np.linalg.inv(np.cov(core.T, bias=True) + floor)
+        assert [got[i].distance for i in texts] == pytest.approx(distance().tolist(), rel=1e-6, abs=1e-9)
