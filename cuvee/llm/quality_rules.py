@@ -87,15 +87,16 @@ def _distance():
 
 
 def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeat_share: float = 0.5, core_share: float = 0.75,
-                     min_group: int = 200, steps: int = 4, cutoff: float = 60.0) -> DataFrame:
+                     min_group: int = 20, steps: int = 4, cutoff: float = 60.0) -> DataFrame:
     """One row per document: its counts, ``base_failed``, its squared
     ``distance`` from its group and ``kept``.
 
     ``base_failed`` marks documents of fewer than ``min_words`` words or with
     more than ``max_repeat_share`` of their words in repeated three-word
     runs.  The others are compared with their language and source; groups of
-    fewer than ``min_group`` documents are pooled by language, and what is
-    still too small over all languages.  Each of ``steps`` rounds re-estimates
+    fewer than ``min_group`` documents, too few to tell how five statistics
+    vary, are pooled by language, and what is still too small over all
+    languages.  Each of ``steps`` rounds re-estimates
     centre and scatter from the ``core_share`` of the group nearest to the
     last estimate.  Documents further than ``cutoff`` are rejected.
 
@@ -117,7 +118,8 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeat_share: flo
     family = (F.when(large, F.concat_ws("\t", "lang", "source"))
               .when(c("pooled") >= min_group, c("lang")).otherwise(F.lit("\t\t")))
     families = groups.join(by_lang, "lang", "left").select("lang", "source", family.alias("family"))
-    passed = stored(counted.filter("not base_failed").join(families, ["lang", "source"])
+    families = stored(families, "quality-families")
+    passed = stored(counted.filter("not base_failed").join(broadcast_if_small(families), ["lang", "source"])
                     .select("doc_id", "family", "x"), "quality-vectors")
 
     # Start from medians and quartile ranges, which half a group of junk
@@ -140,7 +142,7 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeat_share: flo
             F.array(*[F.sum(c("x")[i] * c("x")[j]) for i in range(SIZE) for j in range(SIZE)]).alias("square"))
         fit = stored(sums.mapInArrow(_estimates, "family string, centre array<double>, inverse array<double>"),
                      "quality-fit")
-    judged = (counted.join(families, ["lang", "source"], "left").join(broadcast_if_small(fit), "family", "left")
+    judged = (counted.join(broadcast_if_small(families), ["lang", "source"], "left").join(broadcast_if_small(fit), "family", "left")
               .withColumn("distance", F.when(~c("base_failed"), _distance())))
     return judged.select("doc_id", *COUNTS, "base_failed",
                          (~c("base_failed") & F.coalesce(c("distance") <= cutoff, F.lit(True))).alias("kept"),
