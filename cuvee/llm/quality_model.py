@@ -103,8 +103,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
 
     measured = stored(docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
                       .mapInArrow(measure, "doc_id bigint, x array<double>"), "quality-statistics")
-    sample = (measured.join(labels.select("doc_id", "good").dropna(), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("x", "good").collect())
+    labelled = measured.join(labels.select("doc_id", "good").dropna(), "doc_id")
+    # Each task would send max_rows rows; a limit on the hash leaves a fifth more than that in all.
+    share = min(1.0, 1.2 * max_rows / max(labelled.count(), 1))
+    last = min(2**63 - 1, int(share * 2**64) - 2**63)
+    sample = (labelled.filter(F.xxhash64("doc_id") <= last).orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(max_rows).select("x", "good").collect())
     x = np.array([r.x for r in sample]).reshape(len(sample), len(statistics(b"")))
     trees = fit_trees(x, np.array([float(r.good) for r in sample]))
 
