@@ -167,7 +167,7 @@ def test_groups_match_comparing_all_pairs(spark, rows, monkeypatch, percent, til
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in out} == {(d, len(s), group[d]) for d, s in sets.items()}
 
 
-def test_similar_sets_always_share_a_block():
+def test_similar_sets_share_more_blocks_than_either_can_spare():
     rng = np.random.default_rng(9)
     for size in [1, 2, 4, 5, 6, 9, 13, 40, 200, 1500]:
         for _ in range(40):
@@ -176,8 +176,18 @@ def test_similar_sets_always_share_a_block():
             gone = rng.integers(0, size // 5 + 1)
             come = max(0, int((size - gone) / 0.8 - size + 1e-9))
             b = np.concatenate([a[gone:], rng.integers(0, 2**64, come, dtype=np.uint64)])
-            keys = [set(parity_join.block_keys(np.unique(x), 80).tolist()) for x in (a, b)]
-            assert keys[0] & keys[1]
+            (one, spare), (other, spare_other) = [parity_join.block_keys(np.unique(x), 80) for x in (a, b)]
+            assert len(np.intersect1d(one, other)) > max(spare, spare_other)
+
+
+def test_wide_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(10)
+    a, b = (np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in (3000, 5000))
+    both = np.union1d(a, b[:2000])
+    wide = [parity_join.parity_bits(x, width) for x, width in ((a, 4096), (b, 8192), (both, 8192))]
+    assert parity_join.bits_apart(wide[2], parity_join.parity_bits(both, 4096)) == 0
+    assert 0 < parity_join.bits_apart(wide[0], wide[2]) <= 2000
+    assert parity_join.bits_apart(wide[0], wide[1]) > 1500
 
 
 @pytest.mark.parametrize("case", ["empty", "null"])
