@@ -45,3 +45,9 @@ def test_unigram_words_take_the_best_path(spark):
         assert "".join(names[i] for i in r.ids) == r.word
         assert sum(scores[names[i]] for i in r.ids) == pytest.approx(best(r.word))
     assert {r.word for r in out} == words
+
+
+def test_encoding_moves_no_row_between_tasks(spark):
+    plan = lattice.encode(frame(spark, documents(10)).coalesce(1), MODEL)._jdf.queryExecution().optimizedPlan().toString()
+    stored = [part for part in ("Join", "Aggregate", "CoGroups", "parquet") if part in plan]
+    assert "MapInArrow" in plan and not stored
