@@ -42,7 +42,9 @@ def version_amounts(docs: DataFrame, customers: DataFrame, skus: list[str], para
     """What each order version would add to the campaign's figures, as JSON text:
     one entry per line and figure.  Works row by row, so also on a stream.
 
-    ``customers`` has ``_mapped`` and ``_member`` by customer_id.
+    ``customers`` has ``_mapped`` and ``_member`` by customer_id.  Guests share one
+    id, so their orders skip that lookup and are spread over the tasks; an order
+    takes along only the lines that the figures need.
     """
     c = F.col
     start, end = (LT.local_midnight(day, params.utc_offset) for day in (params.start, params.end))
@@ -53,7 +55,16 @@ def version_amounts(docs: DataFrame, customers: DataFrame, skus: list[str], para
                                          lambda i: F.struct(*[col.alias(name) for name, col in item_columns(i).items()])))
     orders = parsed.select("order_id", *VERSION_ORDER, *[header[n].alias(n) for n in ("customer_id", "channel", "payment_status", "paid_at")],
                            lines.alias("lines"))
-    known = orders.join(customers, "customer_id", "left").withColumns({
+    counts = (c("payment_status") == PAID) & LT.in_window(c("paid_at"), start, end)
+    guest = F.coalesce("customer_id", F.lit("")) == ""
+    orders = orders.withColumns({
+        "lines": F.when(counts, F.filter("lines", lambda line: line["sku"].isin(*skus) | (line["type"] == K.TASTING))),
+        "_spread": F.when(guest, F.xxhash64("order_id").bitwiseOR(1)).otherwise(0)})
+    # One row, also where no customer has the guests' id.
+    guests = customers.filter("customer_id = ''").agg(F.max("_mapped").alias("_guest_mapped"), F.max("_member").alias("_guest_member"))
+    known = orders.join(customers.withColumn("_spread", F.lit(0).cast("bigint")), ["customer_id", "_spread"], "left").crossJoin(
+        F.broadcast(guests)).withColumns({
+            n: F.when(c("customer_id") == "", c(f"_guest{n}")).otherwise(c(n)) for n in ("_mapped", "_member")}).withColumns({
         "audience": K.audience_or_default(params.member_default, params.other_default),
         "local_day": LT.local_date(c("paid_at"), params.utc_offset)})
     amount = lambda cell, line: F.struct(
@@ -63,7 +74,6 @@ def version_amounts(docs: DataFrame, customers: DataFrame, skus: list[str], para
         K.line_cells(c("channel"), c("audience"), line["sku"], c("local_day")), lambda cell: amount(cell, line))))
     tasting = F.struct(F.lit(RECIPIENTS).alias("section"), F.lit("").alias("key"))
     tasted = F.transform(F.filter("lines", lambda line: line["type"] == K.TASTING), lambda line: amount(tasting, line))
-    counts = (c("payment_status") == PAID) & LT.in_window(c("paid_at"), start, end)
     return known.select("order_id", F.unix_micros("fetched_at").alias("fetched_at"), "page_id", "position",
                         F.when(counts, F.to_json(F.concat(sold, tasted))).alias("amounts"))
 
@@ -113,14 +123,15 @@ def _published(changes: DataFrame, batch_id: int, sink: str, data_dir: str, para
     held = spark.read.schema(SUMS).parquet(f"{sink}/{before[0]}/sums") if before else spark.createDataFrame([], SUMS)
     sums = held.unionByName(changes).groupBy("section", "key").agg(*[F.sum(n).alias(n) for n in ("orders", "cents", "units")])
     name = new_name(f"batch-{batch_id}")
-    sums.coalesce(1).write.parquet(f"{sink}/{name}/sums")
+    # A few hundred rows make one file, but are not computed in one task.
+    sums.repartition(1).write.parquet(f"{sink}/{name}/sums")
     sums = spark.read.schema(SUMS).parquet(f"{sink}/{name}/sums")
     cells = sums.filter(c("section") != RECIPIENTS).select(
         "section", "key", c("orders").alias("_txn"), (c("cents") / 100).cast(MONEY).alias("_rev"), c("units").alias("_units"))
     recipients = sums.filter(c("section") == RECIPIENTS).agg(F.coalesce(F.sum("units"), F.lit(0)).alias("recip"))
     rows = K.rows_from_cells(cells, read_table(spark, data_dir, "audience_sizes"), K.bundle_skus(read_table(spark, data_dir, "campaign_goals")),
                              K.day_spine(spark, params.start, params.end), recipients)
-    rows.coalesce(1).write.parquet(f"{sink}/{name}/rows")
+    rows.repartition(1).write.parquet(f"{sink}/{name}/rows")
     publish_campaign_snapshot(params, spark.read.parquet(f"{sink}/{name}/rows"), f"{sink}/snapshot")
     switch_state(spark, sink, [name, *before])
 

@@ -214,3 +214,25 @@ def test_ingest_stream_batch_size_does_not_change_the_tables(spark, scratch):
         results.append([sorted(map(str, table.collect())) for table in standing_tables(spark, tables)])
     assert results[0] == results[1]
     assert len(results[0][0]) == 3
+
+
+def test_guest_orders_are_spread_over_tasks(spark):
+    """Made-up orders without a customer meet a customer table too large to broadcast."""
+    from pyspark.sql import functions as F
+
+    from cuvee.plans.campaign import CampaignParams
+    from cuvee.streaming.live_campaign import version_amounts
+
+    docs = spark.range(200).selectExpr("cast(id as string) order_id", "timestamp'2026-07-01' fetched_at", "id page_id",
+                                       "1 position", "'{\"customerId\": \"\"}' doc")
+    customers = spark.createDataFrame([("", "2", None), ("a", "1", True)], "customer_id string, _mapped string, _member boolean")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        out = version_amounts(docs, customers, ["x"], CampaignParams()).select("order_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(out) == 200 and len({row.task for row in out}) > 4
