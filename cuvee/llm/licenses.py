@@ -1,7 +1,8 @@
 """Scan of documents for known licence notices.
 
 Windows of a document, as long as a notice and half, overlap so that each
-stretch of a notice's length lies whole in one of them.  MinHash bands
+stretch of a notice's length lies whole in one of them.  A window without any
+shingle of a notice matches none and is left out.  For the others, MinHash bands
 retrieve the notices a window may hold; the number of bands follows from the
 lowest similarity a true match can have, so that a match is missed with a
 chance of at most ``MISS``.  Exact containment of the notice's word shingles
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE = 5
@@ -63,8 +64,13 @@ def _words(text):
 
 def _shingles(words):
     """Hashes of all runs of SHINGLE words; none for shorter texts."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))),
-                       lambda i: F.xxhash64(F.array_join(F.slice(words, i, SHINGLE), " ")))
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE, F.lit(0))),
+                       lambda i: F.xxhash64(F.concat_ws(" ", *[F.get(words, i + k) for k in range(SHINGLE)])))
+
+
+def _part(values, start, length):
+    """``slice`` of a long array, which would copy the whole array each time."""
+    return F.transform(F.sequence(start, F.least(start + length - 1, F.size(values))), lambda i: F.get(values, i - 1))
 
 
 def _bands(shingles, bands: int):
@@ -73,6 +79,41 @@ def _bands(shingles, bands: int):
         band, F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band)))))
 
 
+def notice_shingles(spark: SparkSession, notices) -> DataFrame:
+    """The notices with their ``words``, their number, ``length``, and the
+    shingles ``wanted``."""
+    words = F.col("words")
+    return (spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, wording string")
+            .select("notice", "license", _words(F.col("wording")).alias("words"))
+            .select("notice", "license", F.size(words).alias("length"), "words",
+                    F.array_distinct(_shingles(words)).alias("wanted")))
+
+
+def notice_windows(docs: DataFrame, known: DataFrame, min_share: float) -> DataFrame:
+    """The windows that hold a shingle of a known notice: doc_id, ``length`` of
+    the notices it is for, ``at``, where it begins, and the shingles ``held``."""
+    c = F.col
+    listed = known.select("length", "words", "wanted").collect()
+    # A match holds a shingle of the notice whole, so the document has one of
+    # the words which together occur in more shingles than may be missing.
+    words = {w for r in listed for w in _anchors(r.words, min_share)}
+    anchors = F.array(*[F.lit(w) for w in sorted(words) if not any(other in w for other in words - {w})])
+    # As an array's element, a text is lower-cased once for all words.
+    named = F.exists(F.array(F.lower("text")), lambda text: F.exists(anchors, lambda word: F.contains(text, word)))
+    shingled = (docs.select(c("doc_id").cast("bigint").alias("doc_id"), c("text").cast("string").alias("text")).filter(named)
+                .select("doc_id", _words(c("text")).alias("words")).filter(F.size("words") >= SHINGLE)
+                .select("doc_id", _shingles(c("words")).alias("all")))
+    wanted = sorted({s for r in listed for s in r.wanted})
+    known_in = lambda shingles: F.exists(shingles, lambda shingle: shingle.isin(wanted))
+    lengths = F.array(*[F.lit(n) for n in sorted({r.length for r in listed})])
+    step = F.greatest(F.floor(c("length") / 2), F.lit(1)).cast("int")
+    # Windows are cut before they become rows, so that no row but a document's own holds all its shingles.
+    windows = F.transform(F.sequence(F.lit(1), F.size("all"), step), lambda at: F.struct(
+        at.alias("at"), _part(c("all"), at, c("length") + step - SHINGLE + 1).alias("held")))
+    return (shingled.select("doc_id", "all", F.explode(F.when(known_in("all"), lengths)).alias("length"))
+            .select("doc_id", "length", F.inline(F.filter(windows, lambda window: known_in(window["held"])))))
+
+
 def license_matches(docs: DataFrame, notices=NOTICES, min_share: float = 0.8) -> DataFrame:
     """One row per document and licence found: doc_id, ``license``, the
     ``share`` of the best notice's shingles present and ``first_word``, where
@@ -86,12 +127,8 @@ def license_matches(docs: DataFrame, notices=NOTICES, min_share: float = 0.8) ->
     than five words are refused.
     """
     c = F.col
-    spark = docs.sparkSession
-    known = (spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, wording string")
-             .select("notice", "license", _words(c("wording")).alias("words"))
-             .select("notice", "license", F.size("words").alias("length"), "words",
-                     F.array_distinct(_shingles(c("words"))).alias("wanted")))
-    listed = known.select("length", "words", F.size("wanted").alias("n")).collect()
+    known = notice_shingles(docs.sparkSession, notices)
+    listed = known.select("length", F.size("wanted").alias("n")).collect()
     if any(r.length < SHINGLE for r in listed):
         raise ValueError(f"a notice needs at least {SHINGLE} words")
     # A true match shares min_share of its shingles with a window of its
@@ -99,21 +136,7 @@ def license_matches(docs: DataFrame, notices=NOTICES, min_share: float = 0.8) ->
     lowest = min(min_share * r.n / (r.length + r.length // 2 + 1 - SHINGLE + 1 + (1 - min_share) * r.n) for r in listed)
     bands = math.ceil(math.log(MISS) / math.log(1 - lowest))
 
-    # A match holds a shingle of the notice whole, so the document has one of
-    # the words which together occur in more shingles than may be missing.
-    anchors = sorted({w for r in listed for w in _anchors(r.words, min_share)})
-    lowered = F.lower("text")
-    worth = docs.select(c("doc_id").cast("bigint").alias("doc_id"), c("text").cast("string").alias("text")).filter(
-        F.exists(F.array(*map(F.lit, anchors)), lambda a: F.contains(lowered, a)) if len(anchors) > 40
-        else _any([F.contains(lowered, F.lit(a)) for a in anchors]))
-    shingled = worth.select("doc_id", _words(c("text")).alias("words")).filter(F.size("words") >= SHINGLE).select(
-        "doc_id", _shingles(c("words")).alias("all"))
-    lengths = F.array(*[F.lit(n) for n in sorted({r.length for r in listed})])
-    step = F.greatest(F.floor(c("length") / 2), F.lit(1)).cast("int")
-    windows = (shingled.select("doc_id", "all", F.explode(lengths).alias("length"))
-               .select("doc_id", "all", "length", F.explode(F.sequence(F.lit(1), F.size("all"), step)).alias("at"))
-               .select("doc_id", "length", "at",
-                       F.slice("all", c("at"), c("length") + step - SHINGLE + 1).alias("held")))
+    windows = notice_windows(docs, known, min_share)
     keyed = windows.select("*", F.explode(F.array_distinct(_bands(c("held"), bands))).alias("band"))
     by_band = known.select("notice", "license", "length", "wanted", F.explode(_bands(c("wanted"), bands)).alias("band"))
     share = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
@@ -128,13 +151,6 @@ def license_matches(docs: DataFrame, notices=NOTICES, min_share: float = 0.8) ->
             .agg(F.max("m.share").alias("share"), (F.min("m.at") - 1).alias("first_word")))
 
 
-def _any(conditions):
-    found = conditions[0]
-    for condition in conditions[1:]:
-        found = found | condition
-    return found
-
-
 def _anchors(words: list[str], min_share: float) -> list[str]:
     """Words, the longest first, that lie in so many of a notice's shingles
     that a match cannot do without all of them."""

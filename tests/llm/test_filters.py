@@ -32,6 +32,18 @@ def test_licences_are_found_wherever_they_stand(spark):
     assert len(found) == len({(r.doc_id, r.license) for r in found})
 
 
+def test_only_windows_near_a_notice_are_compared(spark):
+    rnd = random.Random(3)
+    name, wording = licenses.NOTICES[1]
+    mentions = " ".join(f"{prose(rnd, 9)} license permission" for _ in range(500))
+    docs = spark.createDataFrame([doc(1, mentions), doc(2, f"{mentions} {wording} {mentions}")], SCHEMA)
+    windows = licenses.notice_windows(docs, licenses.notice_shingles(spark, licenses.NOTICES), 0.8).collect()
+    first, length = len(mentions.split()), len(wording.split())
+    assert windows and {w.doc_id for w in windows} == {2}
+    assert all(first - 1.5 * w.length < w.at <= first + length for w in windows)
+    assert [(r.doc_id, r.license, r.share) for r in licenses.license_matches(docs).collect()] == [(2, name, 1.0)]
+
+
 def test_a_licence_needs_most_of_its_shingles(spark):
     words = licenses.NOTICES[1][1].split()
     late, early = words.copy(), words.copy()
