@@ -27,6 +27,7 @@ import importlib
 import json
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -34,6 +35,10 @@ from cuvee.session import file_status
 
 PAGE_SCHEMA = ("slice_start string, slice_end string, page_no int, cursor_in string, "
                "status_code int, attempts int, fetched_at timestamp, body string, cursor_out string")
+ARROW_SCHEMA = pa.schema([
+    ("slice_start", pa.string()), ("slice_end", pa.string()), ("page_no", pa.int32()), ("cursor_in", pa.string()),
+    ("status_code", pa.int32()), ("attempts", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")), ("body", pa.string()),
+    ("cursor_out", pa.string())])
 THROTTLED = 429
 
 
@@ -143,6 +148,16 @@ class OrderApiReader(DataSourceReader):
             cursor = following
 
 
+class PageBatchReader(OrderApiReader):
+    """Hands each page over as a batch of its own.  Of plain rows Spark gathers
+    thousands in Python before it takes them, whatever their size."""
+
+    def read(self, partition: SlicePartition):
+        for page in super().read(partition):
+            yield pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(page, ARROW_SCHEMA)],
+                                             schema=ARROW_SCHEMA)
+
+
 class OrderApiDataSource(DataSource):
     @classmethod
     def name(cls):
@@ -152,7 +167,7 @@ class OrderApiDataSource(DataSource):
         return PAGE_SCHEMA
 
     def reader(self, schema):
-        return OrderApiReader(self.options)
+        return PageBatchReader(self.options)
 
 
 def _load(spark, start: dt.date, end: dt.date, transport: str, page_size: int = 50,

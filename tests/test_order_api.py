@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cuvee.sources.order_api import OrderApiReader, SlicePartition, fetch_pages, month_slices
+from cuvee.sources.order_api import OrderApiDataSource, OrderApiReader, SlicePartition, fetch_pages, month_slices
 
 
 class ThrottlingTransport:
@@ -56,6 +56,13 @@ def test_page_cap_raises_instead_of_truncating():
         list(r.read(SlicePartition("2026-01-01", "2026-01-15")))
 
 
+def test_spark_takes_each_page_as_it_comes():
+    options = {"transport": "tests.test_order_api:EndlessTransport", "round_pages": "3"}
+    batches = list(OrderApiDataSource(options).reader(None).read(SlicePartition("2026-01-01", "2026-01-15")))
+    assert [b.num_rows for b in batches] == [1, 1, 1]
+    assert [b.to_pylist()[0]["cursor_out"] for b in batches] == ["startx", "startxx", "startxxx"]
+
+
 class FailingTransport:
     """Made-up API of seven pages a month that notes each request in a folder
     and fails on one page of February until a file ``mended`` is there."""
